@@ -96,7 +96,7 @@ _MONTH = "strftime(sales_date, '%Y-%m')"
 _YEAR = "strftime(sales_date, '%Y')"
 
 
-def _top_sql(period: str, period_name: str, keys: str, total: str, partition: str, keep: str = "= 1") -> str:
+def _top_sql(period: str, period_name: str, keys: str, total: str, partition: str, order: str = "") -> str:
     return WITH_CLEANED + f"""
 , totals AS (
   SELECT {period} AS {period_name}, {keys}, CAST(sum(units_sold) AS BIGINT) AS {total}
@@ -104,7 +104,7 @@ def _top_sql(period: str, period_name: str, keys: str, total: str, partition: st
 ), ranked AS (
   SELECT *, rank() OVER (PARTITION BY {partition} ORDER BY {total} DESC) AS r FROM totals
 )
-SELECT {period_name}, {keys}, {total} FROM ranked WHERE r {keep} ORDER BY {period_name} NULLS LAST
+SELECT {period_name}, {keys}, {total} FROM ranked WHERE r = 1 ORDER BY {period_name} NULLS LAST{order}
 """
 
 
@@ -115,7 +115,7 @@ TOP_CATEGORY_PER_MONTH_SQL = _top_sql(
 )
 TOP_PRODUCT_PER_YEAR_SQL = _top_sql(_YEAR, "sales_year", "product_id, category", "total_yearly_sales", "sales_year")
 TOP_PRODUCT_PER_CATEGORY_MONTH_SQL = _top_sql(
-    _MONTH, "sales_month", "product_id, category", "total_units_sold", "sales_month, category"
+    _MONTH, "sales_month", "product_id, category", "total_units_sold", "sales_month, category", ", total_units_sold DESC"
 )
 
 LOW_VOLUME_PRODUCTS_SQL = WITH_CLEANED + f"""

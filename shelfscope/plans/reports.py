@@ -287,3 +287,19 @@ def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products(cleaned_rows(spark, tables_dir))
+
+
+# Units-sold model
+
+TRAIN_PERIOD = ("2021-01-01", "2024-06-30")
+TEST_PERIOD = ("2024-07-01", "2024-12-31")
+
+
+def units_sold_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the first 42 months, store the model, and score the held-out half-year."""
+    from ..operators import model
+
+    train, test = model.split_by_date(cleaned_rows(spark, tables_dir), *TRAIN_PERIOD, *TEST_PERIOD)
+    fitted = model.fit_units_model(train)
+    fitted.save(new_run_folder(spark, "units_sold_model") + "/model")
+    return model.predict_units(fitted, test)
