@@ -19,6 +19,12 @@ distinct values. Here the work is spread out instead:
 
 Only per-column range totals (columns x ranges rows) and the targets (columns x
 fractions rows) are broadcast; both are bounded by the arguments, not the data.
+
+The value counts are written once as a table in the shared folder, which cuts
+their lineage and lets the plan read them several times. A column whose number of
+distinct values is checked to be at most ``single_task_limit`` takes the short
+way instead: Spark's exact ``percentile`` weighted by the counts, whose one
+merging task then holds at most that many entries.
 """
 
 from __future__ import annotations
@@ -28,6 +34,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_folder
+from ..sources.tables import write_table
+
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, v) for every non-NULL value of ``columns``, as doubles.
@@ -41,19 +50,82 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).where(F.col("v").isNotNull())
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, v, cnt): how often each distinct non-NULL value occurs, written once.
+
+    The counts are aggregated per task before the shuffle and stored as a table
+    in the shared folder, so every later step reads them instead of the rows.
+    """
+    counts = long_values(df, columns).groupBy("column_name", "v").agg(F.count("*").alias("cnt"))
+    return write_table(counts, new_run_folder(df.sparkSession, "value_counts") + "/counts")
+
+
+def stats_from_counts(freq: DataFrame, scale: int = 2) -> DataFrame:
+    """(column_name, non_null, min_v, max_v, total) per column from its value counts.
+
+    ``total`` is the exact sum for values with at most ``scale`` decimal places,
+    as a decimal, so a mean taken from it does not depend on partitioning.
+    """
+    exact = F.col("v").cast(f"decimal({16 + scale},{scale})") * F.col("cnt")
+    return freq.groupBy("column_name").agg(
+        F.sum("cnt").alias("non_null"),
+        F.min("v").alias("min_v"),
+        F.max("v").alias("max_v"),
+        F.sum(exact).alias("total"),
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     fractions: Sequence[float],
     ranges: int = 64,
+    single_task_limit: int = 1_000_000,
 ) -> DataFrame:
-    """(column_name, fraction, value) for each column that has values.
+    """(column_name, fraction, value) for each column that has values."""
+    return quantiles_from_counts(value_counts(df, columns), len(columns), fractions, ranges, single_task_limit)
+
+
+def quantiles_from_counts(
+    freq: DataFrame,
+    column_count: int,
+    fractions: Sequence[float],
+    ranges: int = 64,
+    single_task_limit: int = 1_000_000,
+) -> DataFrame:
+    """(column_name, fraction, value) from the value counts of ``column_count`` columns.
 
     ``ranges`` sets how many position ranges each column's distinct values are
     split into; it bounds the broadcast tables, not the accuracy, which is exact.
+    Columns with at most ``single_task_limit`` distinct values, a count checked
+    on the small counts table first, take the weighted single-task percentile.
     """
-    freq = long_values(df, columns).groupBy("column_name", "v").agg(F.count("*").alias("cnt"))
+    distinct = freq.groupBy("column_name").agg(F.count("*").alias("values"))
+    small = [r.column_name for r in distinct.where(F.col("values") <= single_task_limit).collect()]
+    parts = []
+    if small:
+        parts.append(_weighted_percentiles(freq.where(F.col("column_name").isin(small)), fractions))
+    if len(small) < column_count:
+        many = freq.where(~F.col("column_name").isin(small)) if small else freq
+        parts.append(_ranged_quantiles(many, fractions, ranges))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _weighted_percentiles(freq: DataFrame, fractions: Sequence[float]) -> DataFrame:
+    """Exact percentiles from value counts, one merging task per column."""
+    wanted = [float(p) for p in fractions]
+    per_column = freq.groupBy("column_name").agg(F.percentile("v", wanted, F.col("cnt")).alias("values"))
+    return per_column.select(
+        "column_name",
+        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in wanted]).alias("fraction"), F.col("values").alias("value"))).alias("q"),
+    ).select("column_name", F.col("q.fraction").alias("fraction"), F.col("q.value").alias("value"))
+
 
+def _ranged_quantiles(freq: DataFrame, fractions: Sequence[float], ranges: int) -> DataFrame:
+    """Exact quantiles from value counts split into ranges sorted in parallel."""
     splits = [i / ranges for i in range(1, ranges)]
     bounds = freq.groupBy("column_name").agg(
         F.percentile_approx("v", splits, 10000).alias("bounds"),

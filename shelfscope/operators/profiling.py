@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import fraction, mean
-from ..functions.quantiles import exact_quantiles, merge_rows
+from ..functions.columns import fraction
+from ..functions.quantiles import merge_rows, quantiles_from_counts, stats_from_counts, value_counts
 from ..schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from .cleaning import WITH_CLEANED
 
@@ -19,9 +19,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUANTILE_DIGITS = 6
 
 
-def _quantile_row(clean: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+def _pivot_quantiles(q: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """One row with a column q_<column>_<i> per column and fraction index."""
-    q = exact_quantiles(clean, columns, fractions)
     return q.agg(
         *[
             F.max(
@@ -36,17 +35,31 @@ def _quantile_row(clean: DataFrame, columns: Sequence[str], fractions: Sequence[
     )
 
 
+def _pick(column: str, field: str) -> Column:
+    return F.max(F.when(F.col("column_name") == column, F.col(field)))
+
+
 def summary_stats(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: min_X, max_X, avg_X (double) and exact median_X (double) per column."""
-    stats = clean.agg(
+    """One row: min_X, max_X (in X's type), avg_X and exact median_X (doubles) per column.
+
+    Everything comes from one table of value counts, so the rows are read once.
+    """
+    freq = value_counts(clean, columns)
+    stats = stats_from_counts(freq)
+    types = {f.name: f.dataType for f in clean.schema.fields}
+    stats_row = stats.agg(
         *[
             agg
             for c in columns
-            for agg in (F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"), mean(c).alias(f"avg_{c}"))
+            for agg in (
+                _pick(c, "min_v").cast(types[c]).alias(f"min_{c}"),
+                _pick(c, "max_v").cast(types[c]).alias(f"max_{c}"),
+                fraction(_pick(c, "total"), _pick(c, "non_null")).alias(f"avg_{c}"),
+            )
         ]
     )
-    medians = _quantile_row(clean, columns, [0.5])
-    merged = merge_rows([stats, medians])
+    medians = _pivot_quantiles(quantiles_from_counts(freq, len(columns), [0.5]), columns, [0.5])
+    merged = merge_rows([stats_row, medians])
     return merged.select(
         *[
             col
@@ -88,7 +101,8 @@ def date_range(clean: DataFrame) -> DataFrame:
 
 def quartile_arrays(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: quartiles_X, the exact [q1, median, q3] of each column, NULL without values."""
-    row = _quantile_row(clean, columns, QUARTILES)
+    q = quantiles_from_counts(value_counts(clean, columns), len(columns), QUARTILES)
+    row = _pivot_quantiles(q, columns, QUARTILES)
     return row.select(
         *[
             F.when(
@@ -121,59 +135,62 @@ def quartiles_competitor_pricing(clean: DataFrame) -> DataFrame:
 
 
 def numeric_column_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """One row per numeric column: non_null, min, max, mean and exact quartiles, all doubles."""
-    stats = clean.agg(
-        *[
-            agg
-            for c in columns
-            for agg in (
-                F.count(c).alias(f"n_{c}"),
-                F.min(c).cast("double").alias(f"min_{c}"),
-                F.max(c).cast("double").alias(f"max_{c}"),
-                mean(c).alias(f"avg_{c}"),
-            )
-        ]
-    )
-    pairs = ", ".join(f"'{c}', n_{c}, min_{c}, max_{c}, avg_{c}" for c in columns)
-    stats_long = stats.select(
-        F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, non_null, min_value, max_value, avg_value)")
+    """One row per numeric column: non_null, min, max, mean and exact quartiles, all doubles.
+
+    All seven columns share one table of value counts, so the rows are read once.
+    """
+    freq = value_counts(clean, columns)
+    stats = stats_from_counts(freq).select(
+        "column_name",
+        "non_null",
+        F.col("min_v").alias("min_value"),
+        F.col("max_v").alias("max_value"),
+        fraction(F.col("total"), F.col("non_null")).alias("avg_value"),
     )
     names = dict(zip(QUARTILES, ("q1", "median", "q3")))
-    q = exact_quantiles(clean, columns, QUARTILES).groupBy("column_name").agg(
+    q = quantiles_from_counts(freq, len(columns), QUARTILES).groupBy("column_name").agg(
         *[
             F.max(F.when(F.col("fraction") == p, F.round("value", QUANTILE_DIGITS))).alias(name)
             for p, name in names.items()
         ]
     )
-    merged = merge_rows([stats_long, q], keys=["column_name"])
+    listed = clean.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    merged = merge_rows([listed, stats, q], keys=["column_name"])
     return merged.select(
-        "column_name", "non_null", "min_value", "max_value", "avg_value", "q1", "median", "q3"
+        "column_name",
+        F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null"),
+        "min_value",
+        "max_value",
+        "avg_value",
+        "q1",
+        "median",
+        "q3",
     )
 
 
-def value_counts(clean: DataFrame, column: str) -> DataFrame:
+def frequencies(clean: DataFrame, column: str) -> DataFrame:
     """Rows per distinct value of ``column`` (NULL its own group), most frequent first."""
     return clean.groupBy(column).agg(F.count("*").alias("records")).orderBy(F.desc("records"))
 
 
 def category_counts(clean: DataFrame) -> DataFrame:
-    return value_counts(clean, "category")
+    return frequencies(clean, "category")
 
 
 def region_counts(clean: DataFrame) -> DataFrame:
-    return value_counts(clean, "region")
+    return frequencies(clean, "region")
 
 
 def weather_counts(clean: DataFrame) -> DataFrame:
-    return value_counts(clean, "weather_condition")
+    return frequencies(clean, "weather_condition")
 
 
 def promotion_counts(clean: DataFrame) -> DataFrame:
-    return value_counts(clean, "holiday_promotion")
+    return frequencies(clean, "holiday_promotion")
 
 
 def season_counts(clean: DataFrame) -> DataFrame:
-    return value_counts(clean, "seasonality")
+    return frequencies(clean, "seasonality")
 
 
 def categorical_value_profile(clean: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
