@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feed_reports
 from ..session import new_run_folder
+from ..sources.feed import spread_lines
 from ..sources.tables import read_table
 from ..streaming import totals as running
 from ..streaming.ingest import FeedTables, feed_line_stream, load_feed, quarantine, start_feed_ingest, typed_rows
@@ -17,9 +18,18 @@ from ..streaming.ingest import FeedTables, feed_line_stream, load_feed, quaranti
 FEED_FILE = "feed_lines.parquet"
 
 
+def _parse_partitions(spark: SparkSession) -> int:
+    """The stored feed is one file, so each batch is spread over the cluster's cores to parse."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_lines(read_table(spark, tables_dir, "feed_lines"))
+
+
 def _loaded(spark: SparkSession, tables_dir: str) -> FeedTables:
     tables = FeedTables(new_run_folder(spark, "feed_load"))
-    load_feed(spark, tables_dir, tables, FEED_FILE)
+    load_feed(spark, tables_dir, tables, FEED_FILE, parse_partitions=_parse_partitions(spark))
     return tables
 
 
@@ -43,7 +53,8 @@ def _drain(query) -> None:
 def stream_inventory_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous ingest until the feed is drained, then return the typed rows."""
     tables = FeedTables(new_run_folder(spark, "feed_stream"))
-    _drain(start_feed_ingest(feed_line_stream(spark, tables_dir, FEED_FILE), tables))
+    lines = feed_line_stream(spark, tables_dir, FEED_FILE)
+    _drain(start_feed_ingest(lines, tables, parse_partitions=_parse_partitions(spark)))
     return typed_rows(spark, tables)
 
 
@@ -68,12 +79,12 @@ def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def feed_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.feed_delivery_reconciliation(
-        read_table(spark, tables_dir, "feed_deliveries"), read_table(spark, tables_dir, "feed_lines")
+        read_table(spark, tables_dir, "feed_deliveries"), _stored_lines(spark, tables_dir)
     )
 
 
 def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_reports.feed_lateness(read_table(spark, tables_dir, "feed_lines"))
+    return feed_reports.feed_lateness(_stored_lines(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,11 +95,7 @@ def feed_outcomes(lines: DataFrame, schema: T.StructType = RETAIL_SCHEMA) -> Dat
     first_bad = F.coalesce(*[F.when(b, F.lit(field.name)) for b, field in zip(bad, schema.fields)])
     any_bad = reduce(lambda a, b: a | b, bad)
     accepted = well_formed & ~any_bad
-    return split.select(
-        "delivery_id",
-        "line_no",
-        "received_at",
-        "line",
+    parsed = F.struct(
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         F.when(~well_formed, F.lit("malformed")).when(any_bad, F.lit("bad_value")).alias("reason"),
         F.when(well_formed, first_bad).alias("bad_column"),
@@ -108,6 +104,11 @@ def feed_outcomes(lines: DataFrame, schema: T.StructType = RETAIL_SCHEMA) -> Dat
             for value, field in zip(values, schema.fields)
         ],
     )
+    # Generating the parsed columns from a one-element array evaluates the checks
+    # once per line: a later filter on the outcome stays above the generator
+    # instead of being pushed down with a second copy of every check.
+    with_parsed = split.select("delivery_id", "line_no", "received_at", "line", parsed.alias("_parsed"))
+    return with_parsed.select("delivery_id", "line_no", "received_at", "line", F.inline(F.array("_parsed")))
 
 
 def accepted_rows(outcomes: DataFrame) -> DataFrame:
@@ -120,3 +121,17 @@ def rejected_lines(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == REJECTED).select(
         "delivery_id", "line_no", "reason", "bad_column", "line"
     )
+
+
+def spread_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a batch of stored lines over the cluster before the CPU-heavy parse.
+
+    A feed stored as a few large files scans as a few tasks; when the scan has
+    fewer partitions than the cluster's default parallelism the lines are
+    redistributed round-robin. A scan that already splits widely is left alone,
+    so no shuffle is added where the input is spread already.
+    """
+    wanted = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        return lines.repartition(wanted)
+    return lines
