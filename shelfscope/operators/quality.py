@@ -171,6 +171,23 @@ def stockout_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def store_stockout_rate(raw: DataFrame) -> DataFrame:
+    """Per month and store over the raw rows: rows, rows at zero stock, their share, and rows kept by cleaning."""
+    counted = raw.groupBy(month_label().alias("sales_month"), "store_id").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("inventory") == 0).alias("stockout_rows"),
+        F.count_if(F.coalesce(passes_cleaning(), F.lit(False))).alias("cleaned_rows"),
+    )
+    return counted.select(
+        "sales_month",
+        "store_id",
+        "rows",
+        "stockout_rows",
+        (F.col("stockout_rows") / F.col("rows")).alias("stockout_rate"),
+        "cleaned_rows",
+    )
+
+
 _COLUMN_LIST = ", ".join(RETAIL_COLUMNS)
 
 SCAN_RAW_SQL = f"SELECT {_COLUMN_LIST} FROM retail_inventory"
@@ -272,3 +289,12 @@ SELECT strftime(sales_date, '%Y-%m') AS sales_month, store_id, product_id,
 FROM retail_inventory WHERE inventory = 0
 GROUP BY 1, 2, 3
 """
+
+STORE_STOCKOUT_RATE_SQL = """
+SELECT strftime(sales_date, '%Y-%m') AS sales_month, store_id, count(*) AS rows,
+  count(*) FILTER (WHERE inventory = 0) AS stockout_rows,
+  CAST(count(*) FILTER (WHERE inventory = 0) AS DOUBLE) / count(*) AS stockout_rate,
+  count(*) FILTER (WHERE price > 0 AND competitor_pricing > 0 AND inventory > 0
+    AND units_ordered > 0 AND units_sold > 0 AND discount BETWEEN 0 AND 100) AS cleaned_rows
+FROM retail_inventory GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, cleaning, inventory, profiling, quality, sales, seasonal, trends
+from ..operators import approx, cleaning, inventory, pricing, profiling, quality, sales, seasonal, trends
 from ..session import new_run_folder
 from ..sources.tables import read_table, retail_inventory, write_table
 
@@ -98,6 +98,10 @@ def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stockout_days(raw_rows(spark, tables_dir))
 
 
+def store_stockout_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.store_stockout_rate(raw_rows(spark, tables_dir))
+
+
 # Profiling
 
 
@@ -274,6 +278,14 @@ def product_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.product_month_scorecard(cleaned_rows(spark, tables_dir))
 
 
+def promotion_lift_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.promotion_lift_by_category(cleaned_rows(spark, tables_dir))
+
+
+def competitor_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.competitor_price_gap(cleaned_rows(spark, tables_dir))
+
+
 # Approximate profiles
 
 

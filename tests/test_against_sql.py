@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfscope.operators import cleaning, inventory, profiling, quality, sales, seasonal, trends
+from shelfscope.operators import cleaning, inventory, pricing, profiling, quality, sales, seasonal, trends
 from shelfscope.plans import reports
 
 from .helpers import diff, duckdb_over, rows_of, same_rows
@@ -67,6 +67,9 @@ PAIRS = {
     "revenue_decline_mom": trends.REVENUE_DECLINE_MOM_SQL,
     "forecast_bias_by_category_month": trends.FORECAST_BIAS_BY_CATEGORY_MONTH_SQL,
     "product_month_scorecard": trends.PRODUCT_MONTH_SCORECARD_SQL,
+    "promotion_lift_by_category": pricing.PROMOTION_LIFT_BY_CATEGORY_SQL,
+    "competitor_price_gap": pricing.COMPETITOR_PRICE_GAP_SQL,
+    "store_stockout_rate": quality.STORE_STOCKOUT_RATE_SQL,
 }
 
 # Reports whose row order is part of the result: positions of their sort columns.
