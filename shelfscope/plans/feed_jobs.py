@@ -43,6 +43,10 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(spark, _loaded(spark, tables_dir))
 
 
+# The registered streams run until the stored feed is drained, so they poll often.
+DRAIN_INTERVAL = "1 second"
+
+
 def _drain(query) -> None:
     try:
         query.processAllAvailable()
@@ -54,7 +58,7 @@ def stream_inventory_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous ingest until the feed is drained, then return the typed rows."""
     tables = FeedTables(new_run_folder(spark, "feed_stream"))
     lines = feed_line_stream(spark, tables_dir, FEED_FILE)
-    _drain(start_feed_ingest(lines, tables, parse_partitions=_parse_partitions(spark)))
+    _drain(start_feed_ingest(lines, tables, interval=DRAIN_INTERVAL, parse_partitions=_parse_partitions(spark)))
     return typed_rows(spark, tables)
 
 
@@ -62,7 +66,7 @@ def stream_daily_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain rows and units per day and store from the feed; return the current totals."""
     root = new_run_folder(spark, "daily_store_units")
     totals = running.daily_store_units(feed_line_stream(spark, tables_dir, FEED_FILE))
-    _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint"))
+    _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     return running.latest_totals(spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES)
 
 
@@ -70,7 +74,7 @@ def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFr
     """Maintain monthly product totals from the cleaned feed rows; return each month's best sellers."""
     root = new_run_folder(spark, "monthly_product_units")
     totals = running.monthly_product_units(feed_line_stream(spark, tables_dir, FEED_FILE))
-    _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint"))
+    _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
         spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES
     )
