@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, inventory, profiling, quality, sales, seasonal
+from ..functions.quantiles import merge_rows
 from ..schema import RETAIL_COLUMNS
 from ..session import new_run_folder
 from ..sources.tables import read_table, retail_inventory, write_table
@@ -30,28 +31,26 @@ AUDIT_CHECKS = (
 
 
 def audit_counts(raw: DataFrame) -> DataFrame:
-    """All raw-table audits as (check_name, failing_rows), 23 rows, from one aggregation.
+    """All raw-table audits as (check_name, failing_rows), 23 rows.
 
-    Rows are first grouped on all 15 columns, which the duplicate audit needs
-    anyway; every other check is the same for all copies of a row, so it is
-    summed over the groups weighted by their multiplicity.
+    Every check but the duplicate count is a conditional count in one pass; the
+    surplus copies come from the rows sharing a natural key, so the full-row
+    comparison never shuffles the whole table.
     """
-    groups = quality.row_multiplicity(raw)
-    n = F.col("dup_count")
-
-    def weighted(rule) -> F.Column:
-        return F.coalesce(F.sum(F.when(F.coalesce(rule, F.lit(False)), n)), F.lit(0)).cast("bigint")
+    def counted(rule) -> F.Column:
+        return F.count_if(F.coalesce(rule, F.lit(False)))
 
     checks = {
-        "total_rows": F.coalesce(F.sum(n), F.lit(0)).cast("bigint"),
-        **{f"null_{c}": weighted(F.col(c).isNull()) for c in RETAIL_COLUMNS},
-        "duplicate_rows": (F.coalesce(F.sum(n), F.lit(0)) - F.count("*")).cast("bigint"),
-        **{name: weighted(rule) for name, rule in quality.audit_rules().items()},
-        "cleaned_rows": weighted(cleaning.passes_cleaning()),
+        "total_rows": F.count("*"),
+        **{f"null_{c}": counted(F.col(c).isNull()) for c in RETAIL_COLUMNS},
+        **{name: counted(rule) for name, rule in quality.audit_rules().items()},
+        "cleaned_rows": counted(cleaning.passes_cleaning()),
     }
-    counted = groups.agg(*[expr.alias(name) for name, expr in checks.items()])
-    pairs = ", ".join(f"'{name}', `{name}`" for name in AUDIT_CHECKS)
-    return counted.select(F.expr(f"stack({len(AUDIT_CHECKS)}, {pairs}) AS (check_name, failing_rows)"))
+    single_pass = raw.agg(*[expr.alias(name) for name, expr in checks.items()])
+    surplus = quality.surplus_copies(raw).select(F.col("surplus").alias("duplicate_rows"))
+    merged = merge_rows([single_pass, surplus])
+    pairs = ", ".join(f"'{name}', CAST(`{name}` AS BIGINT)" for name in AUDIT_CHECKS)
+    return merged.select(F.expr(f"stack({len(AUDIT_CHECKS)}, {pairs}) AS (check_name, failing_rows)"))
 
 
 def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: str = CLEANED_VIEW) -> DataFrame:
