@@ -135,7 +135,6 @@ def product_month_scorecard(clean: DataFrame) -> DataFrame:
 
 
 _MONTH = "strftime(sales_date, '%Y-%m')"
-_NET = "CAST(units_sold * price * (100 - discount) AS DECIMAL(38,2)) / 100"
 
 LOW_NET_REVENUE_PRODUCTS_SQL = WITH_CLEANED + f"""
 SELECT {_MONTH} AS sales_month, product_id, category,
@@ -192,3 +191,41 @@ SELECT *, CAST(units_ordered - units_sold AS DOUBLE) / units_sold AS overstock_r
   CAST(rank() OVER (PARTITION BY sales_month ORDER BY units_sold DESC) AS INTEGER) AS units_rank
 FROM totals
 """
+
+# Joins a rollup, the best sellers and the join-based turnover, as a check of the single-partitioning form.
+CATEGORY_MONTH_DASHBOARD_SQL = WITH_CLEANED + f"""
+, kept AS (SELECT * FROM cleaned WHERE sales_date IS NOT NULL AND category IS NOT NULL)
+, products AS (
+  SELECT {_MONTH} AS sales_month, category, product_id, sum(units_sold) AS units,
+         sum(CAST(units_sold * price * (100 - discount) AS DECIMAL(38,2))) AS net_hundredths
+  FROM kept GROUP BY ALL
+), best AS (
+  SELECT sales_month, category, max(units) AS best_units FROM products WHERE product_id IS NOT NULL GROUP BY ALL
+), rollup AS (
+  SELECT p.sales_month, p.category, CAST(sum(p.units) AS BIGINT) AS units_sold,
+    CAST(sum(p.net_hundredths) / 100 AS DECIMAL(38,4)) AS net_revenue,
+    count(p.product_id) AS products,
+    coalesce(list_sort(list(p.product_id) FILTER (WHERE p.product_id IS NOT NULL AND p.units = b.best_units)), []) AS top_products
+  FROM products p LEFT JOIN best b ON b.sales_month = p.sales_month AND b.category = p.category
+  GROUP BY 1, 2
+), bounds AS (
+  SELECT {_MONTH} AS sales_month, category, min(sales_date) AS first_day, max(sales_date) AS last_day,
+         sum(units_sold) AS sold
+  FROM kept GROUP BY 1, 2
+), opening AS (
+  SELECT b.sales_month, b.category, sum(c.inventory) AS stock
+  FROM bounds b JOIN kept c ON c.category = b.category AND c.sales_date = b.first_day GROUP BY 1, 2
+), closing AS (
+  SELECT b.sales_month, b.category, sum(c.inventory) AS stock
+  FROM bounds b JOIN kept c ON c.category = b.category AND c.sales_date = b.last_day GROUP BY 1, 2
+), turnover AS (
+  SELECT b.sales_month, b.category,
+    CAST(((400 * b.sold + o.stock + e.stock) // (2 * (o.stock + e.stock))) / 100 AS DECIMAL(38,2)) AS rate
+  FROM bounds b
+  JOIN opening o ON o.sales_month = b.sales_month AND o.category = b.category
+  JOIN closing e ON e.sales_month = b.sales_month AND e.category = b.category
+)
+SELECT r.sales_month, r.category, r.units_sold, r.net_revenue, r.products, t.rate AS inventory_turnover_rate,
+       r.top_products
+FROM rollup r LEFT JOIN turnover t ON t.sales_month = r.sales_month AND t.category = r.category
+"""

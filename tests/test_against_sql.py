@@ -67,6 +67,7 @@ PAIRS = {
     "revenue_decline_mom": trends.REVENUE_DECLINE_MOM_SQL,
     "forecast_bias_by_category_month": trends.FORECAST_BIAS_BY_CATEGORY_MONTH_SQL,
     "product_month_scorecard": trends.PRODUCT_MONTH_SCORECARD_SQL,
+    "category_month_dashboard": trends.CATEGORY_MONTH_DASHBOARD_SQL,
     "promotion_lift_by_category": pricing.PROMOTION_LIFT_BY_CATEGORY_SQL,
     "competitor_price_gap": pricing.COMPETITOR_PRICE_GAP_SQL,
     "store_stockout_rate": quality.STORE_STOCKOUT_RATE_SQL,
