@@ -253,3 +253,21 @@ def test_lateness_counts_accepted_rows(spark, sf001):
     lines = read_table(spark, sf001, "feed_lines")
     report = feed_reports.feed_lateness(lines).collect()
     assert sum(r.rows for r in report) == accepted_rows(feed_outcomes(lines)).count()
+
+
+def test_registered_streams_equal_their_batch_forms(spark, sf001):
+    from shelfscope.operators import cleaning, sales
+    from shelfscope.plans import feed_jobs
+
+    batch_rows = feed_jobs.load_inventory_feed(spark, sf001)
+    assert same_rows(feed_jobs.stream_inventory_feed(spark, sf001).collect(), batch_rows.collect())
+    assert same_rows(
+        feed_jobs.feed_rejects(spark, sf001).collect(),
+        rejected_lines(feed_outcomes(read_table(spark, sf001, "feed_lines"))).collect(),
+    )
+    best = sales.top_product_per_month(cleaning.clean_inventory(batch_rows.drop("delivery_id", "line_no")))
+    assert same_rows(feed_jobs.stream_top_product_per_month(spark, sf001).collect(), best.collect())
+    daily = batch_rows.groupBy("sales_date", "store_id").agg(
+        F.count("*").alias("rows"), F.sum("units_sold").alias("units_sold")
+    )
+    assert same_rows(feed_jobs.stream_daily_store_units(spark, sf001).collect(), daily.collect())
