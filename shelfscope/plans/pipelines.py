@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ..operators import cleaning, inventory, profiling, quality, sales, seasonal
 from ..functions.quantiles import merge_rows
 from ..schema import RETAIL_COLUMNS
 from ..session import new_run_folder
-from ..sources.tables import read_table, retail_inventory, write_table
+from ..sources.tables import read_table, retail_inventory, write_table, write_tables
 from .reports import CLEANED_VIEW
 
 AUDIT_CHECKS = (
@@ -62,9 +62,15 @@ def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: s
     """
     root = new_run_folder(spark, "audit_and_clean")
     raw = retail_inventory(spark, tables_dir)
-    counts = write_table(audit_counts(raw), f"{root}/audit_counts")
-    write_table(quality.duplicate_rows(raw), f"{root}/duplicate_rows")
-    write_table(quality.negative_forecast_rows(raw), f"{root}/negative_forecast_rows")
+    written = write_tables(
+        {
+            f"{root}/audit_counts": audit_counts(raw),
+            f"{root}/duplicate_rows": quality.duplicate_rows(raw),
+            f"{root}/negative_forecast_rows": quality.negative_forecast_rows(raw),
+            f"{root}/cleaned_inventory": cleaning.clean_inventory(raw),
+        }
+    )
+    counts = written[f"{root}/audit_counts"]
     observed_nulls = counts.where(F.col("check_name").startswith("null_")).select(
         F.expr("substring(check_name, 6)").alias("observed_column"), F.col("failing_rows").alias("null_count")
     )
@@ -81,8 +87,7 @@ def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: s
         .alias("null_count"),
     )
     write_table(profile, f"{root}/schema_audit")
-    cleaned = write_table(cleaning.clean_inventory(raw), f"{root}/cleaned_inventory")
-    cleaned.createOrReplaceTempView(view_name)
+    written[f"{root}/cleaned_inventory"].createOrReplaceTempView(view_name)
     return counts
 
 
@@ -121,17 +126,20 @@ ANALYSIS_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_analysis(spark: SparkSession, cleaned: DataFrame, root: str) -> DataFrame:
+def run_analysis(spark: SparkSession, cleaned: DataFrame, root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis report under ``root`` and return (report, rows) per report.
 
-    The row counts are read back from the written tables' Parquet footers.
+    The reports are independent jobs and run a few at a time. The row counts
+    are read back from the written tables.
     """
-    written = []
-    for name, report in ANALYSIS_REPORTS.items():
-        path = f"{root}/{name}"
-        report(cleaned).write.mode("errorifexists").parquet(path)
-        written.append(spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows"))
-    return reduce(DataFrame.unionByName, written)
+    written = write_tables(
+        {f"{root}/{name}": partial(report, cleaned) for name, report in ANALYSIS_REPORTS.items()}, parallel_jobs
+    )
+    counts = [
+        written[f"{root}/{name}"].agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name in ANALYSIS_REPORTS
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_inventory_analytics(spark: SparkSession, tables_dir: str, view_name: str = CLEANED_VIEW) -> DataFrame:

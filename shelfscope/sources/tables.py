@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,3 +50,23 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """Write ``df`` as Parquet at ``path`` and return the table read back from it."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(
+    outputs: dict[str, DataFrame | Callable[[], DataFrame]], parallel_jobs: int = 4
+) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return each read back, by path.
+
+    A value may be a function building the DataFrame, for reports that run jobs
+    of their own while being built; it is called on the worker thread too. The
+    jobs share the cluster's executors, so a job whose stages leave cores idle
+    (a small scan, a final aggregation) does not hold the others up. Rows never
+    pass through the driver.
+    """
+
+    def run(path: str, output) -> DataFrame:
+        return write_table(output() if callable(output) else output, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = {path: pool.submit(run, path, output) for path, output in outputs.items()}
+        return {path: future.result() for path, future in futures.items()}
