@@ -1,4 +1,4 @@
-"""Each report with reference SQL is compared with DuckDB over the same stored tables."""
+"""Each report with DuckDB SQL stating its result is compared with DuckDB over the same stored tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from shelfscope.plans import reports
 
 from .helpers import diff, duckdb_over, rows_of, same_rows
 
-# (report, reference SQL) pairs; the SQL constants sit beside each report's code.
+# (report, DuckDB SQL) pairs; the SQL constants sit beside each report's code.
 PAIRS = {
     "scan_raw_inventory": quality.SCAN_RAW_SQL,
     "clean_inventory": cleaning.CLEANED_ROWS_SQL,
