@@ -62,10 +62,22 @@ def stream_inventory_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_rows(spark, tables)
 
 
+def _state_session(spark: SparkSession) -> SparkSession:
+    """A session for a stateful stream whose state is split no wider than the cluster's cores.
+
+    The number of state partitions is fixed when a stream first starts; it is
+    the smaller of the session's shuffle partitions and the default parallelism.
+    """
+    session = spark.newSession()
+    width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", str(width))
+    return session
+
+
 def stream_daily_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain rows and units per day and store from the feed; return the current totals."""
     root = new_run_folder(spark, "daily_store_units")
-    totals = running.daily_store_units(feed_line_stream(spark, tables_dir, FEED_FILE))
+    totals = running.daily_store_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     return running.latest_totals(spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES)
 
@@ -73,7 +85,7 @@ def stream_daily_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain monthly product totals from the cleaned feed rows; return each month's best sellers."""
     root = new_run_folder(spark, "monthly_product_units")
-    totals = running.monthly_product_units(feed_line_stream(spark, tables_dir, FEED_FILE))
+    totals = running.monthly_product_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
         spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES
