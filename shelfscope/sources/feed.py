@@ -22,8 +22,9 @@ from ..schema import RETAIL_COLUMNS, RETAIL_SCHEMA
 FIELD_PATTERN = r'"(?:[^"]|"")*"|[^",]*'
 # A whole line made of such fields separated by commas; an unterminated quote cannot match.
 LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\z"
-# A separating comma is followed by an even number of quotes up to the end of the line.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# With a comma put before the line, every field of a well-formed line is one match of a
+# comma and a field, so the fields come out in one left-to-right pass.
+COMMA_AND_FIELD_PATTERN = rf",({FIELD_PATTERN})"
 
 # Accepted spellings of the typed fields.
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -40,8 +41,8 @@ def without_trailing_cr(line: Column) -> Column:
 
 
 def _field_values(text: Column) -> Column:
-    """The 15 (or however many) field values of a well-formed line, empty fields as NULL."""
-    fields = F.split(text, SEPARATOR_PATTERN, -1)
+    """The field values of a well-formed line, unquoted, with empty fields as NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(COMMA_AND_FIELD_PATTERN), 1)
     return F.transform(
         fields,
         lambda f: F.nullif(

@@ -10,6 +10,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfscope.operators import feed_reports
@@ -271,3 +273,49 @@ def test_registered_streams_equal_their_batch_forms(spark, sf001):
         F.count("*").alias("rows"), F.sum("units_sold").alias("units_sold")
     )
     assert same_rows(feed_jobs.stream_daily_store_units(spark, sf001).collect(), daily.collect())
+
+
+# Made-up text fields for the test: letters, spaces, commas and quotes.
+field_text = st.text(alphabet='ab ,"', max_size=6)
+
+
+def _encode(fields, quote_all: bool) -> str:
+    out = []
+    for f in fields:
+        if quote_all or any(ch in f for ch in ',"'):
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return ",".join(out)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    texts=st.lists(
+        st.tuples(st.lists(field_text, min_size=5, max_size=5), st.sampled_from([-1, 0, 0, 0, 1])),
+        min_size=1,
+        max_size=20,
+    ),
+    quote_all=st.booleans(),
+    cut=st.sampled_from([0, 0, 1, 2]),
+)
+def test_splitting_matches_python_reader(spark, texts, quote_all, cut):
+    lines = [(1, 1, None, "header")]
+    for i, (fields, extra) in enumerate(texts, start=2):
+        # Text columns take the generated values; typed columns keep a valid value.
+        row = ["2022-01-01", *fields[:3], "North", "1", "2", "3", "1.50", "2.00", "0", fields[3], "0", "2.10", fields[4]]
+        row = row[:extra] if extra < 0 else row + ["x"] * extra
+        line = _encode(row, quote_all)
+        lines.append((1, i, None, line[: len(line) - cut] if cut else line))
+    df = spark.createDataFrame(lines, "delivery_id long, line_no int, received_at timestamp, line string")
+    got = {(r.delivery_id, r.line_no): (r.outcome, r.reason, r.bad_column) for r in feed_outcomes(df).collect()}
+    expected = expected_outcomes(df.collect())
+    assert got == expected
+    rows = {(r.delivery_id, r.line_no): r for r in accepted_rows(feed_outcomes(df)).collect()}
+    for d, n, _, line in lines[1:]:
+        if expected[(d, n)][0] == "accepted":
+            text = line[:-1] if line.endswith("\r") else line
+            fields = split_csv(text)
+            assert rows[(d, n)].store_id == (fields[1] or None)
+            assert rows[(d, n)].category == (fields[3] or None)
+            assert rows[(d, n)].seasonality == (fields[14] or None)
