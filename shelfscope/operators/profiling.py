@@ -75,22 +75,27 @@ def summary_stats(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def summary_units(clean: DataFrame) -> DataFrame:
+    """Range, mean and exact median of units sold and units ordered."""
     return summary_stats(clean, ["units_sold", "units_ordered"])
 
 
 def summary_price_discount(clean: DataFrame) -> DataFrame:
+    """Range, mean and exact median of price and discount."""
     return summary_stats(clean, ["price", "discount"])
 
 
 def summary_inventory(clean: DataFrame) -> DataFrame:
+    """Range, mean and exact median of stock on hand."""
     return summary_stats(clean, ["inventory"])
 
 
 def summary_demand_forecast(clean: DataFrame) -> DataFrame:
+    """Range, mean and exact median of the demand forecast, negatives included."""
     return summary_stats(clean, ["demand_forecast"])
 
 
 def summary_competitor_pricing(clean: DataFrame) -> DataFrame:
+    """Range, mean and exact median of competitor prices."""
     return summary_stats(clean, ["competitor_pricing"])
 
 
@@ -115,22 +120,27 @@ def quartile_arrays(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quartiles_units(clean: DataFrame) -> DataFrame:
+    """Exact quartiles of units sold and units ordered."""
     return quartile_arrays(clean, ["units_sold", "units_ordered"])
 
 
 def quartiles_price_discount(clean: DataFrame) -> DataFrame:
+    """Exact quartiles of price and discount."""
     return quartile_arrays(clean, ["price", "discount"])
 
 
 def quartiles_inventory(clean: DataFrame) -> DataFrame:
+    """Exact quartiles of stock on hand."""
     return quartile_arrays(clean, ["inventory"])
 
 
 def quartiles_demand_forecast(clean: DataFrame) -> DataFrame:
+    """Exact quartiles of the demand forecast."""
     return quartile_arrays(clean, ["demand_forecast"])
 
 
 def quartiles_competitor_pricing(clean: DataFrame) -> DataFrame:
+    """Exact quartiles of competitor prices."""
     return quartile_arrays(clean, ["competitor_pricing"])
 
 
@@ -174,22 +184,27 @@ def frequencies(clean: DataFrame, column: str) -> DataFrame:
 
 
 def category_counts(clean: DataFrame) -> DataFrame:
+    """Rows per product category, most frequent first."""
     return frequencies(clean, "category")
 
 
 def region_counts(clean: DataFrame) -> DataFrame:
+    """Rows per region, most frequent first."""
     return frequencies(clean, "region")
 
 
 def weather_counts(clean: DataFrame) -> DataFrame:
+    """Rows per weather condition, most frequent first."""
     return frequencies(clean, "weather_condition")
 
 
 def promotion_counts(clean: DataFrame) -> DataFrame:
+    """Rows per promotion flag value, most frequent first."""
     return frequencies(clean, "holiday_promotion")
 
 
 def season_counts(clean: DataFrame) -> DataFrame:
+    """Rows per stored season label, most frequent first."""
     return frequencies(clean, "seasonality")
 
 
@@ -209,10 +224,12 @@ def units_by(clean: DataFrame, *keys: str) -> DataFrame:
 
 
 def units_by_weather(clean: DataFrame) -> DataFrame:
+    """Rows, total and mean units sold per weather condition."""
     return units_by(clean, "weather_condition")
 
 
 def units_by_promotion(clean: DataFrame) -> DataFrame:
+    """Rows, total and mean units sold per category and promotion flag."""
     return units_by(clean, "category", "holiday_promotion")
 
 

@@ -148,18 +148,22 @@ def rule_count(raw: DataFrame, rule: Column) -> DataFrame:
 
 
 def invalid_price_count(raw: DataFrame) -> DataFrame:
+    """One row: rows whose price or competitor price is zero or below."""
     return rule_count(raw, audit_rules()["invalid_price"])
 
 
 def negative_inventory_count(raw: DataFrame) -> DataFrame:
+    """One row: rows with stock on hand below zero."""
     return rule_count(raw, audit_rules()["negative_inventory"])
 
 
 def negative_units_count(raw: DataFrame) -> DataFrame:
+    """One row: rows with units sold or units ordered below zero."""
     return rule_count(raw, audit_rules()["negative_units"])
 
 
 def invalid_discount_count(raw: DataFrame) -> DataFrame:
+    """One row: rows whose discount is below 0 or above 100 percent."""
     return rule_count(raw, audit_rules()["invalid_discount"])
 
 

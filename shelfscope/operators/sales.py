@@ -37,16 +37,19 @@ def period_totals(clean: DataFrame, period: Column, period_name: str, keys: Sequ
 
 
 def top_product_per_day(clean: DataFrame) -> DataFrame:
+    """Best-selling products of each day, ties kept, by date."""
     totals = period_totals(clean, F.col("sales_date"), "sales_date", PRODUCT, "total_daily_sales")
     return top_ties(totals, ["sales_date"], "total_daily_sales").orderBy(F.col("sales_date").asc_nulls_last())
 
 
 def top_product_per_month(clean: DataFrame) -> DataFrame:
+    """Best-selling products of each month, ties kept, by month."""
     totals = period_totals(clean, month_label(), "sales_month", PRODUCT, "total_monthly_sales")
     return top_ties(totals, ["sales_month"], "total_monthly_sales").orderBy(F.col("sales_month").asc_nulls_last())
 
 
 def top_category_per_month(clean: DataFrame) -> DataFrame:
+    """Best-selling categories of each month, ties kept, by month."""
     totals = period_totals(clean, month_label(), "sales_month", ["category"], "total_monthly_category_sales")
     return top_ties(totals, ["sales_month"], "total_monthly_category_sales").orderBy(
         F.col("sales_month").asc_nulls_last()
@@ -54,6 +57,7 @@ def top_category_per_month(clean: DataFrame) -> DataFrame:
 
 
 def top_product_per_year(clean: DataFrame) -> DataFrame:
+    """Best-selling products of each calendar year, ties kept, by year."""
     totals = period_totals(clean, year_label(), "sales_year", PRODUCT, "total_yearly_sales")
     return top_ties(totals, ["sales_year"], "total_yearly_sales").orderBy(F.col("sales_year").asc_nulls_last())
 
@@ -86,6 +90,7 @@ def top_products_per_category(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_product_per_category_month(clean: DataFrame) -> DataFrame:
+    """Best-selling products of each category in each month, ties kept."""
     totals = period_totals(clean, month_label(), "sales_month", PRODUCT, "total_units_sold")
     return top_ties(totals, ["sales_month", "category"], "total_units_sold").orderBy(
         F.col("sales_month").asc_nulls_last(), F.col("total_units_sold").desc()

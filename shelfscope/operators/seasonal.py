@@ -10,6 +10,7 @@ from .cleaning import WITH_CLEANED
 
 
 def seasonal_sales_by_month(clean: DataFrame) -> DataFrame:
+    """Units sold per month and stored season label, in season order."""
     return (
         clean.groupBy(month_label().alias("sales_month"), "seasonality")
         .agg(F.sum("units_sold").alias("total_monthly_sale"))
@@ -18,6 +19,7 @@ def seasonal_sales_by_month(clean: DataFrame) -> DataFrame:
 
 
 def seasonal_sales_by_year(clean: DataFrame) -> DataFrame:
+    """Units sold per calendar year and stored season label, in season order."""
     return (
         clean.groupBy(year_label().alias("sales_year"), "seasonality")
         .agg(F.sum("units_sold").alias("total_yearly_sale"))

@@ -49,10 +49,12 @@ def _month_over_month_decline(clean: DataFrame, measure: Column, current: str, p
 
 
 def units_decline_mom(clean: DataFrame) -> DataFrame:
+    """Product-months selling fewer units than the same product the month before."""
     return _month_over_month_decline(clean, F.sum("units_sold"), "total_units_sold", "previous_units_sold")
 
 
 def revenue_decline_mom(clean: DataFrame) -> DataFrame:
+    """Product-months with less net revenue than the same product the month before."""
     measure = F.sum(net_revenue()).cast("decimal(38,4)")
     return _month_over_month_decline(clean, measure, "monthly_net_revenue", "previous_net_revenue")
 
