@@ -37,7 +37,7 @@ REJECTED = "rejected"
 
 def without_trailing_cr(line: Column) -> Column:
     """The line with one trailing carriage return removed."""
-    return F.when(line.endswith("\r"), F.expr("substring(line, 1, char_length(line) - 1)")).otherwise(line)
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _field_values(text: Column) -> Column:
