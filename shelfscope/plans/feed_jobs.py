@@ -79,7 +79,9 @@ def stream_daily_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "daily_store_units")
     totals = running.daily_store_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
-    return running.latest_totals(spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES)
+    return running.latest_totals(
+        spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES, schema=totals.schema
+    )
 
 
 def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFr
     totals = running.monthly_product_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
-        spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES
+        spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES, schema=totals.schema
     )
     return running.top_product_per_month_from(current)
 

@@ -26,7 +26,8 @@ from ..sources.feed import accepted_rows, feed_outcomes
 
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
@@ -35,8 +36,9 @@ def start_running_totals(
     totals: DataFrame, changes_path: str, checkpoint: str, available_now: bool = False, interval: str = "10 seconds"
 ) -> StreamingQuery:
     # An empty append creates the change log, so it can be read before the first batch.
-    empty = totals.sparkSession.createDataFrame([], totals.schema.add("batch_id", T.LongType()))
-    empty.write.mode("append").parquet(changes_path)
+    logged = T.StructType(totals.schema.fields + [T.StructField("batch_id", T.LongType())])
+    empty = totals.sparkSession.createDataFrame([], logged)
+    empty.write.mode("append").partitionBy("batch_id").parquet(changes_path)
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -46,13 +48,72 @@ def start_running_totals(
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, changes_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of every key: its entry from the latest batch."""
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+def _entries(
+    spark: SparkSession,
+    changes_path: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot: tuple[str, int] | None,
+    through: int | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Change-log entries after the snapshot (and up to ``through``), with the snapshot's rows."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    changes = reader.parquet(changes_path).select(*keys, *values, "batch_id")
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    if snapshot is None:
+        return changes
+    path, last = snapshot
+    base = spark.read.parquet(path).select(*keys, *values, F.lit(last).cast("bigint").alias("batch_id"))
+    return base.unionByName(changes.where(F.col("batch_id") > last))
+
+
+def _latest(entries: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = entries.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def latest_totals(
+    spark: SparkSession,
+    changes_path: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot: tuple[str, int] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """The current value of every key: its entry from the latest batch.
+
+    With ``snapshot`` (its path and the last batch it includes), only the change
+    log's later batch folders are read on top of it, so reading stays cheap as
+    the log grows. ``schema``, the totals' own, lets an empty log be read.
+    """
+    return _latest(_entries(spark, changes_path, keys, values, snapshot, schema=schema), keys, values)
+
+
+def snapshot_totals(
+    spark: SparkSession,
+    changes_path: str,
+    snapshot_root: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    previous: tuple[str, int] | None = None,
+) -> tuple[str, int]:
+    """Write the current totals as a new snapshot folder; return (its path, last batch included).
+
+    Batches committed while the snapshot is written are left to the next read.
+    Only the last batch id reaches the driver, and nothing is removed: older
+    log folders stay for as long as the operator keeps them.
+    """
+    last = spark.read.parquet(changes_path).agg(F.max("batch_id")).first()[0]
+    through = -1 if last is None else int(last)
+    path = f"{snapshot_root}/through_batch={through}"
+    _latest(_entries(spark, changes_path, keys, values, previous, through), keys, values).write.parquet(path)
+    return path, through
+
+
 def daily_store_units(lines: DataFrame) -> DataFrame:
     """Streaming rows and units sold per (sales_date, store_id) over the accepted feed rows."""
     rows = accepted_rows(feed_outcomes(lines))

@@ -216,7 +216,14 @@ def test_running_totals_survive_a_restart(spark, sf001):
         query = running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint")
         query.processAllAvailable()
         query.stop()
-    got = running.latest_totals(spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES)
+        if i == 1:
+            snapshot = running.snapshot_totals(
+                spark, f"{root}/changes", f"{root}/snapshots", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES
+            )
+    keys, values = running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES
+    got = running.latest_totals(spark, f"{root}/changes", keys, values)
+    from_snapshot = running.latest_totals(spark, f"{root}/changes", keys, values, snapshot)
+    assert snapshot[1] >= 1 and same_rows(from_snapshot.collect(), got.collect())
     expected = (
         accepted_rows(feed_outcomes(spark.read.parquet(landing)))
         .groupBy("sales_date", "store_id")
@@ -319,3 +326,14 @@ def test_splitting_matches_python_reader(spark, texts, quote_all, cut):
             assert rows[(d, n)].store_id == (fields[1] or None)
             assert rows[(d, n)].category == (fields[3] or None)
             assert rows[(d, n)].seasonality == (fields[14] or None)
+
+
+def test_an_empty_feed_gives_empty_tables(spark, sf001):
+    from shelfscope.plans import feed_jobs
+
+    folder = tempfile.mkdtemp(prefix="empty-feed-")
+    pq.write_table(pq.read_table(f"{sf001}/feed_lines.parquet").slice(0, 0), f"{folder}/feed_lines.parquet")
+    assert feed_jobs.load_inventory_feed(spark, folder).count() == 0
+    assert feed_jobs.feed_rejects(spark, folder).count() == 0
+    assert feed_jobs.stream_daily_store_units(spark, folder).count() == 0
+    assert feed_jobs.stream_top_product_per_month(spark, folder).count() == 0
