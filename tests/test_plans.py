@@ -63,3 +63,12 @@ def test_turnover_and_summer_winter_scan_once(spark, stored):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         assert plan.count("FileScan") == 1
         assert "Join" not in plan
+
+
+def test_copies_are_searched_on_the_natural_key_first(spark, stored):
+    plan = plan_of(reports.duplicate_count(spark, stored))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # hashpartitioning(key, ..., partitions): the number of keys is the number of commas.
+    widths = [line.split("hashpartitioning(", 1)[1].split("),", 1)[0].count(",") for line in exchanges]
+    assert 3 in widths
+    assert "LeftSemi" in plan
