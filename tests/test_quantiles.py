@@ -51,3 +51,19 @@ def test_one_value_repeated_many_times(spark):
     for limit in (0, 10):
         got = {r.fraction: r.value for r in exact_quantiles(df, ["x"], (0.0, 0.5, 1.0), single_task_limit=limit).collect()}
         assert got == {0.0: 1.0, 0.5: 7.0, 1.0: 100.0}
+
+
+def test_both_ways_agree_on_stored_rows(spark, sf001):
+    from shelfscope.plans import reports
+    from shelfscope.schema import NUMERIC_COLUMNS
+
+    clean = reports.cleaned_rows(spark, sf001)
+    fractions = (0.25, 0.5, 0.75)
+    weighted = {(r.column_name, r.fraction): r.value for r in exact_quantiles(clean, NUMERIC_COLUMNS, fractions).collect()}
+    ranged = {
+        (r.column_name, r.fraction): r.value
+        for r in exact_quantiles(clean, NUMERIC_COLUMNS, fractions, ranges=16, single_task_limit=0).collect()
+    }
+    assert weighted.keys() == ranged.keys() and len(weighted) == len(NUMERIC_COLUMNS) * len(fractions)
+    for key, value in weighted.items():
+        assert ranged[key] == pytest.approx(value, rel=1e-12, abs=1e-9)
