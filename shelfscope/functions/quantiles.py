@@ -39,25 +39,32 @@ from ..sources.tables import write_table
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, v) for every non-NULL value of ``columns``, as doubles.
+    """(column_id, v) for every non-NULL value of ``columns``, as doubles.
 
-    A decimal with up to 15 significant digits converts to a double exactly
-    enough to keep its order and identity.
+    column_id is the column's position in ``columns``; a small integer hashes
+    faster than the name in the shuffle. A decimal with up to 15 significant
+    digits converts to a double exactly enough to keep its order and identity.
     """
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    pairs = ", ".join(f"{i}, CAST(`{c}` AS DOUBLE)" for i, c in enumerate(columns))
     return df.select(
-        F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, v)")
+        F.expr(f"stack({len(columns)}, {pairs}) AS (column_id, v)")
     ).where(F.col("v").isNotNull())
 
 
+def column_name_of(columns: Sequence[str]) -> F.Column:
+    """The name of the column whose position is column_id."""
+    return F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("column_id") + 1)
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, v, cnt): how often each distinct non-NULL value occurs, written once.
 
     The counts are aggregated per task before the shuffle and stored as a table
     in the shared folder, so every later step reads them instead of the rows.
     """
-    counts = long_values(df, columns).groupBy("column_name", "v").agg(F.count("*").alias("cnt"))
-    return write_table(counts, new_run_folder(df.sparkSession, "value_counts") + "/counts")
+    counts = long_values(df, columns).groupBy("column_id", "v").agg(F.count("*").alias("cnt"))
+    named = counts.select(column_name_of(columns).alias("column_name"), "v", "cnt")
+    return write_table(named, new_run_folder(df.sparkSession, "value_counts") + "/counts")
 
 
 def stats_from_counts(freq: DataFrame, scale: int = 2) -> DataFrame:
@@ -194,10 +201,11 @@ def approx_quantiles(
     Each task keeps a sketch whose size depends on ``accuracy`` only; the rank
     error is at most 1 / accuracy of the column's count.
     """
-    return long_values(df, columns).groupBy("column_name").agg(
+    sketches = long_values(df, columns).groupBy("column_id").agg(
         F.count("*").alias("non_null"),
         F.percentile_approx("v", list(fractions), accuracy).alias("quantiles"),
     )
+    return sketches.select(column_name_of(columns).alias("column_name"), "non_null", "quantiles")
 
 
 def merge_rows(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
