@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shelfscope.llm import bpe, mixing, quality_classifier, quality_rules, secret_scan, simhash, token_counts
+from pyspark.sql import functions as F
+
+from shelfscope.llm import (
+    bpe,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    recompression,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    top_k,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +69,18 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in a mix in which small sources weigh more than by their size."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.mix_sources(docs, mixing.damped_weights(docs))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove long byte strings that occur more than once from every document; return digests."""
+    return suffix_dedup.repeated_bytes_digest(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that have occurred before from every document; return digests."""
+    return recompression.repeated_passages_digest(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return top_k.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
