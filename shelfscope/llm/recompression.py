@@ -72,8 +72,10 @@ def _line(words: list[bytes]) -> tuple[bytes, np.ndarray]:
 def symbol_runs(text: str, window: int) -> tuple[np.ndarray, ...]:
     """The runs of windows that share an inner symbol: key, extent, first and last window.
 
-    Each window is represented by the inner symbol with the smallest name. A
-    window without any, as inside a long run of one word, stands for itself.
+    Each window is represented by the inner symbol with the smallest name; the
+    key names the symbol together with the context that decides on it, as a
+    short symbol alone would be too frequent. A window without inner symbols, as
+    inside a long run of one word, stands for itself.
     """
     words = text.encode().split()
     n = len(words) - window + 1
@@ -93,18 +95,27 @@ def symbol_runs(text: str, window: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(changes)
     last = np.r_[first[1:], n] - 1
     symbol = best[first]
-    places = np.where(symbol < 0, 0, start[symbol] - first).tolist()
-    spans = zip(offsets[first].tolist(), (offsets[last + window] - 1).tolist(), places)
-    extents = np.array([xxhash.xxh64_intdigest(line[i:j], place & 0xFFFFFFFF) for i, j, place in spans], np.uint64)
-    return np.where(symbol < 0, extents, names[symbol]), extents, first, last
+    own = symbol < 0
+    places = np.where(own, 0, start[symbol] - first)
+    extents = _text_hashes(line, offsets, first, last + window, places)
+    keys = _text_hashes(line, offsets, np.where(own, first, low[symbol]), np.where(own, last + window, high[symbol]))
+    return keys, extents, first, last
+
+
+def _text_hashes(
+    line: bytes, offsets: np.ndarray, first: np.ndarray, end: np.ndarray, seeds: np.ndarray | None = None
+) -> np.ndarray:
+    """A hash of the words from each first up to each end."""
+    seeds = np.zeros(len(first), np.int64) if seeds is None else seeds
+    spans = zip(offsets[first].tolist(), (offsets[end] - 1).tolist(), seeds.tolist())
+    return np.fromiter((xxhash.xxh64_intdigest(line[i:j], seed) for i, j, seed in spans), np.uint64, len(first))
 
 
 def window_keys(text: str, firsts: list[int], lasts: list[int], window: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the start of every window from each first to each last."""
     line, offsets = _line(text.encode().split())
     starts = np.array([start for first, last in zip(firsts, lasts) for start in range(first, last + 1)], np.int64)
-    spans = zip(offsets[starts].tolist(), (offsets[starts + window] - 1).tolist())
-    return np.array([xxhash.xxh64_intdigest(line[i:j]) for i, j in spans], np.uint64), starts
+    return _text_hashes(line, offsets, starts, starts + window), starts
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -33,8 +33,8 @@ Runs = Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 #: The keys of the windows from each first to each last.
 Windows = Callable[[str, list[int], list[int]], tuple[np.ndarray, np.ndarray]]
 
-#: Documents whose keys are sampled for the splitters, and buckets for each shuffle partition.
-SAMPLE_DOCS, BUCKETS = 2000, 8
+#: Documents whose keys are sampled for the splitters.
+SAMPLE_DOCS = 2000
 
 #: Runs to compare in one bucket; runs of a key that was dealt over several; later copies found before dealing.
 PLAIN, HOT, KNOWN = 0, 1, 2
@@ -52,7 +52,7 @@ def repeated_windows(docs: DataFrame, runs: Runs, windows: Windows, earlier_only
     an id count as one document; those without an id take no part.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def text_runs(batch: pa.RecordBatch) -> list[tuple]:
         return [runs(text) for text in batch.column(1).to_pylist()]
@@ -124,7 +124,7 @@ def _settled(texts: DataFrame, make: Callable, splitters: np.ndarray) -> DataFra
             arrays = [pa.array(bucket[starts], pa.int32()), pa.array(kind[starts], pa.int32()), *map(pa.array, packed)]
             yield pa.RecordBatch.from_arrays(arrays, names=["bucket", "kind", *_COLUMNS, "copied"])
 
-    dealt = texts.mapInArrow(deal, _DEALT).repartition("bucket").sortWithinPartitions("bucket", "kind")
+    dealt = texts.mapInArrow(deal, _DEALT).repartitionById(len(splitters) + 1, "bucket").sortWithinPartitions("kind")
     compared = stored(dealt.mapInArrow(_compare_buckets, _FOUND), "compared")
     return compared.where("settled").unionByName(_settle_hot_keys(compared.where("NOT settled"))).drop("settled")
 
