@@ -1,8 +1,8 @@
 """Encode documents through a table of their distinct words, and decode the ids again.
 
 Documents are grouped into blocks of consecutive ids. Each block lists its
-distinct words once; all listings of a word meet in one task, which encodes it
-once; the ids go back to the blocks, where every position of a document looks
+distinct words, dealt by hash; all listings of a word meet in one task, which
+encodes it once; the ids go back to the blocks, where every position of a document looks
 its word up. Only distinct words per block are shuffled, never one row per
 position, so frequent words cost no more than rare ones.
 """
@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,22 @@ def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield int(block), batch.filter(pa.array(blocks == block))
 
 
+_NO_WORDS = [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.binary())]
+
+
+def _packed(**columns: pa.Array) -> bytes:
+    """Columns as one compressed value, far smaller in a shuffle than a row for each."""
+    rows = pa.RecordBatch.from_pydict(columns)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return zstandard.ZstdCompressor(level=3).compress(sink.getvalue())
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(packed)).read_all()
+
+
 def encode_texts(
     docs: DataFrame,
     tokenizer_file: str,
@@ -63,62 +80,58 @@ def encode_texts(
     source = _blocks(docs, keep)
     fields = fields or "ids array<int>, decoded string"
 
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = word_units(shared.value)
         for batch in batches:
             for block, rows in _by_block(batch):
-                texts = rows.column(1).to_pylist()
-                words = pa.array({word for text in texts for word in units.split(text)}, pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([block] * len(words), pa.int64()), words], ["block", "word"])
+                lists: list[list[str]] = [[] for _ in range(tasks)]
+                for word in {word for text in rows.column(1).to_pylist() for word in units.split(text)}:
+                    lists[crc32(word.encode()) % tasks].append(word)
+                found = [(task, block, _packed(word=pa.array(words))) for task, words in enumerate(lists) if words]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))) or _NO_WORDS, ["task", "block", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, last, known = word_units(shared.value), None, b""
+        units, ids_of = word_units(shared.value), {}
         for batch in batches:
-            words = batch.column(1).to_pylist()
-            new = [word for before, word in zip([last, *words], words) if word != before]
-            encoded = iter(units.encode(new))
-            ids = []
-            for word in words:
-                if word != last:
-                    last, known = word, np.array(next(encoded), "<u4").tobytes()
-                ids.append(known)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["block", "word", "ids"])
+            for block, packed in zip(batch.column(1), batch.column(2).to_pylist()):
+                words = _unpacked(packed)["word"].to_pylist()
+                new = [word for word in words if word not in ids_of]
+                ids_of.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, units.encode(new)))
+                result = _packed(word=pa.array(words), ids=pa.array(map(ids_of.get, words), pa.binary()))
+                yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([result])], ["block", "words"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in _by_block(batch):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema) as writer:
-                    writer.write_batch(rows)
-                packed = zstandard.ZstdCompressor(level=3).compress(sink.getvalue())
+                packed = _packed(**dict(zip(rows.schema.names[1:], rows.columns[1:])))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([packed])], ["block", "rows"])
 
     def decode(docs_of_block: pa.Table, words_of_block: pa.Table) -> pa.Table:
         pieces = byte_pieces(shared.value)
-        ids_of = dict(zip(words_of_block["word"].to_pylist(), words_of_block["ids"].to_pylist()))
+        ids_of = {}
+        for packed in words_of_block["words"]:
+            words = _unpacked(packed.as_py())
+            ids_of.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
         units = word_units(shared.value)
         kept, results = [], []
         for packed in docs_of_block["rows"]:
-            raw = zstandard.ZstdDecompressor().decompress(packed.as_py())
-            for rows in pa.ipc.open_stream(raw):
-                kept.append(pa.Table.from_batches([rows]).select(["doc_id", *keep]))
-                for text in rows.column(1).to_pylist():
-                    ids = b"".join(map(ids_of.__getitem__, units.split(text)))
-                    numbers = np.frombuffer(ids, "<u4").tolist()
-                    decoded = b"".join(map(pieces.__getitem__, numbers)).decode("utf-8", "replace")
-                    results.append(summarize(ids, decoded) if summarize else (numbers, decoded))
+            rows = _unpacked(packed.as_py())
+            kept.append(rows.select(["doc_id", *keep]))
+            for text in rows["text"].to_pylist():
+                ids = b"".join(map(ids_of.__getitem__, units.split(text)))
+                numbers = np.frombuffer(ids, "<u4").tolist()
+                decoded = b"".join(map(pieces.__getitem__, numbers)).decode("utf-8", "replace")
+                results.append(summarize(ids, decoded) if summarize else (numbers, decoded))
         rows = pa.concat_tables(kept)
         columns = [pa.array(column, kind) for column, kind in zip(zip(*results), arrow.types[len(keep) + 1 :])]
         return pa.Table.from_arrays([*rows.columns, *columns], names=arrow.names)
 
     schema = StructType([*source.schema.fields[2:], *StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)
-    listed = source.mapInArrow(list_words, "block long, word string")
-    encoded = (
-        listed.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block long, word string, ids binary")
-    )
+    listed = source.mapInArrow(list_words, "task long, block long, words binary").repartitionById(tasks, "task")
+    encoded = listed.mapInArrow(encode_words, "block long, words binary")
     packed = source.mapInArrow(pack, "block long, rows binary")
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(decode, schema)
 
