@@ -130,7 +130,7 @@ def encode_texts(
 
     schema = StructType([*source.schema.fields[2:], *StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)
-    listed = source.mapInArrow(list_words, "task long, block long, words binary").repartitionById(tasks, "task")
+    listed = source.mapInArrow(list_words, "task long, block long, words binary").repartitionById(tasks, F.col("task").cast("int"))
     encoded = listed.mapInArrow(encode_words, "block long, words binary")
     packed = source.mapInArrow(pack, "block long, rows binary")
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(decode, schema)
