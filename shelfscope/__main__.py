@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
+    run.add_argument("--job-dir", help="for feed jobs: keep output and progress here, and resume from it")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -67,8 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in jobs:
         print(f"unknown report {args.name!r}; see 'python -m shelfscope list'", file=sys.stderr)
         return 2
-    spark = build_session()
-    result = jobs[args.name](spark, args.tables_dir)
+    options = {"job_dir": args.job_dir} if args.job_dir else {}
+    if options and "job_dir" not in inspect.signature(jobs[args.name]).parameters:
+        print(f"{args.name} keeps no progress, so it takes no --job-dir", file=sys.stderr)
+        return 2
+    result = jobs[args.name](build_session(), args.tables_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

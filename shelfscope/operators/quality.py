@@ -12,6 +12,9 @@ from ..functions.quantiles import merge_rows
 from ..schema import NULL_AUDIT_ORDER, RETAIL_COLUMNS
 from .cleaning import cleaning_rules, passes_cleaning
 
+#: Copies of a repeated row that are listed from one array.
+COPIES_PER_CHUNK = 10_000
+
 
 def audit_rules() -> dict[str, Column]:
     """Range audits by name. A comparison with NULL is not true, so it never counts."""
@@ -67,53 +70,20 @@ def schema_audit(catalog: DataFrame, raw: DataFrame, table_name: str = "retail_i
     )
 
 
-# Copies of a row agree on every column, so they share this natural key first.
-NATURAL_KEY = ["sales_date", "store_id", "product_id"]
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, columns, prefix: str):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
-
-
-def _shared_keys(raw: DataFrame) -> DataFrame:
-    """Natural keys (NULL a value of its own) stored on more than one row."""
-    keys = raw.groupBy(*NATURAL_KEY).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    return keys.select(*[F.col(c).alias(f"k_{c}") for c in NATURAL_KEY])
-
-
-def copy_candidates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows whose natural key repeats, rows whose key is unique).
-
-    Only the first can hold copies. Finding them shuffles three narrow columns
-    instead of all fifteen; the full-row comparison then runs on the few rows
-    left. Keys are matched NULL-safely, so NULL dates and ids still group.
-    """
-    rows = raw.select(*RETAIL_COLUMNS)
-    keys = _shared_keys(rows)
-    on = _null_safe_on(rows, keys, NATURAL_KEY, "k_")
-    return rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
-
-
 def row_multiplicity(raw: DataFrame) -> DataFrame:
     """Each distinct row with the number of times it is stored (partially aggregated per task)."""
     return raw.groupBy(*RETAIL_COLUMNS).agg(F.count("*").alias("dup_count"))
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct raw row once; NULL equals NULL and text compares exactly.
-
-    Rows with a unique natural key are distinct already; only the others are
-    de-duplicated.
-    """
-    candidates, unique = copy_candidates(raw)
-    return unique.unionByName(candidates.distinct())
+    """Each distinct raw row once; NULL equals NULL and text compares exactly."""
+    return raw.select(*RETAIL_COLUMNS).distinct()
 
 
 def surplus_copies(raw: DataFrame) -> DataFrame:
     """One row: surplus, the number of stored rows beyond the first copy of each row."""
-    candidates, _ = copy_candidates(raw)
-    groups = row_multiplicity(candidates)
-    return groups.agg(F.coalesce(F.sum(F.col("dup_count") - 1), F.lit(0)).cast("bigint").alias("surplus"))
+    surplus = F.coalesce(F.sum(F.col("dup_count") - 1), F.lit(0)).cast("bigint")
+    return row_multiplicity(raw).agg(surplus.alias("surplus"))
 
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
@@ -130,16 +100,15 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Every copy of each repeated row, with dup_count, its multiplicity.
 
-    Repeated rows are found by aggregation among the rows sharing a natural key
-    and joined back with NULL-safe keys, so a row stored very many times is
-    split across tasks by adaptive skew-join handling rather than buffered whole
-    in one window partition.
+    Copies are identical, so each group is counted once and then repeated
+    ``dup_count`` times, in chunks, so that no array grows with the data.
     """
-    candidates, _ = copy_candidates(raw)
-    repeated = row_multiplicity(candidates).where(F.col("dup_count") > 1)
-    repeated = repeated.select(*[F.col(c).alias(f"r_{c}") for c in RETAIL_COLUMNS], "dup_count")
-    on = _null_safe_on(candidates, repeated, RETAIL_COLUMNS, "r_")
-    return candidates.join(repeated, on, "inner").select(*RETAIL_COLUMNS, "dup_count")
+    repeated = row_multiplicity(raw).where(F.col("dup_count") > 1)
+    chunks = F.sequence(F.lit(0), F.floor((F.col("dup_count") - 1) / COPIES_PER_CHUNK))
+    chunked = repeated.withColumn("_chunk", F.explode(chunks))
+    left = F.least(F.col("dup_count") - F.col("_chunk") * COPIES_PER_CHUNK, F.lit(COPIES_PER_CHUNK))
+    copies = F.explode(F.array_repeat(F.lit(0), left.cast("int")))
+    return chunked.withColumn("_copy", copies).select(*RETAIL_COLUMNS, "dup_count")
 
 
 def rule_count(raw: DataFrame, rule: Column) -> DataFrame:

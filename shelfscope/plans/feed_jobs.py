@@ -1,7 +1,9 @@
 """Runnable feed jobs: batch and streaming loads, running totals and feed reports.
 
-Each job writes under a fresh folder of the cluster's shared folder and returns
-the committed result read back from it.
+Each loading job keeps its output and its progress in ``job_dir`` and returns the
+committed result. Run again with the same folder, it takes up where it stopped
+and loads only what is new; without one it starts afresh in a new folder of the
+cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -10,37 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feed_reports
 from ..session import new_run_folder
-from ..sources.feed import spread_lines
 from ..sources.tables import read_table
 from ..streaming import totals as running
 from ..streaming.ingest import FeedTables, feed_line_stream, load_feed, quarantine, start_feed_ingest, typed_rows
 
-FEED_FILE = "feed_lines.parquet"
 
+def _feed_source(tables_dir: str) -> str:
+    """The stored feed as a stream source.
 
-def _parse_partitions(spark: SparkSession) -> int:
-    """The stored feed is one file, so each batch is spread over the cluster's cores to parse."""
-    return spark.sparkContext.defaultParallelism
-
-
-def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_lines(read_table(spark, tables_dir, "feed_lines"))
+    The table may be one file or a folder of files. Spark streams from folders
+    and patterns only, so the path is written as a pattern that fits just itself.
+    """
+    return f"{tables_dir.rstrip('/')}/feed_lines.parque[t]"
 
 
-def _loaded(spark: SparkSession, tables_dir: str) -> FeedTables:
-    tables = FeedTables(new_run_folder(spark, "feed_load"))
-    load_feed(spark, tables_dir, tables, FEED_FILE, parse_partitions=_parse_partitions(spark))
+def _loaded(spark: SparkSession, tables_dir: str, job_dir: str | None) -> FeedTables:
+    tables = FeedTables(job_dir or new_run_folder(spark, "feed_load"))
+    load_feed(spark, _feed_source(tables_dir), tables)
     return tables
 
 
-def load_inventory_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_inventory_feed(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Load all feed files into the typed table (and the quarantine); return the typed rows."""
-    return typed_rows(spark, _loaded(spark, tables_dir))
+    return typed_rows(spark, _loaded(spark, tables_dir, job_dir))
 
 
-def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_rejects(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Load all feed files; return the quarantined lines."""
-    return quarantine(spark, _loaded(spark, tables_dir))
+    return quarantine(spark, _loaded(spark, tables_dir, job_dir))
 
 
 # The registered streams run until the stored feed is drained, so they poll often.
@@ -54,11 +53,10 @@ def _drain(query) -> None:
         query.stop()
 
 
-def stream_inventory_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_inventory_feed(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Run the continuous ingest until the feed is drained, then return the typed rows."""
-    tables = FeedTables(new_run_folder(spark, "feed_stream"))
-    lines = feed_line_stream(spark, tables_dir, FEED_FILE)
-    _drain(start_feed_ingest(lines, tables, interval=DRAIN_INTERVAL, parse_partitions=_parse_partitions(spark)))
+    tables = FeedTables(job_dir or new_run_folder(spark, "feed_stream"))
+    _drain(start_feed_ingest(feed_line_stream(spark, _feed_source(tables_dir)), tables, interval=DRAIN_INTERVAL))
     return typed_rows(spark, tables)
 
 
@@ -74,20 +72,20 @@ def _state_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def stream_daily_store_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_store_units(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Maintain rows and units per day and store from the feed; return the current totals."""
-    root = new_run_folder(spark, "daily_store_units")
-    totals = running.daily_store_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
+    root = job_dir or new_run_folder(spark, "daily_store_units")
+    totals = running.daily_store_units(feed_line_stream(_state_session(spark), _feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     return running.latest_totals(
         spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES, schema=totals.schema
     )
 
 
-def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_top_product_per_month(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Maintain monthly product totals from the cleaned feed rows; return each month's best sellers."""
-    root = new_run_folder(spark, "monthly_product_units")
-    totals = running.monthly_product_units(feed_line_stream(_state_session(spark), tables_dir, FEED_FILE))
+    root = job_dir or new_run_folder(spark, "monthly_product_units")
+    totals = running.monthly_product_units(feed_line_stream(_state_session(spark), _feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
         spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES, schema=totals.schema
@@ -97,12 +95,12 @@ def stream_top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def feed_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.feed_delivery_reconciliation(
-        read_table(spark, tables_dir, "feed_deliveries"), _stored_lines(spark, tables_dir)
+        read_table(spark, tables_dir, "feed_deliveries"), read_table(spark, tables_dir, "feed_lines")
     )
 
 
 def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_reports.feed_lateness(_stored_lines(spark, tables_dir))
+    return feed_reports.feed_lateness(read_table(spark, tables_dir, "feed_lines"))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:

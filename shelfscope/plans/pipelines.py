@@ -34,9 +34,9 @@ def audit_counts(raw: DataFrame) -> DataFrame:
     """All raw-table audits as (check_name, failing_rows), 23 rows.
 
     Every check but the duplicate count is a conditional count in one pass; the
-    surplus copies come from the rows sharing a natural key, so the full-row
-    comparison never shuffles the whole table.
+    surplus copies come from one aggregation over whole rows.
     """
+
     def counted(rule) -> F.Column:
         return F.count_if(F.coalesce(rule, F.lit(False)))
 
@@ -54,20 +54,21 @@ def audit_counts(raw: DataFrame) -> DataFrame:
 
 
 def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: str = CLEANED_VIEW) -> DataFrame:
-    """Audit the raw table, write the listings and the cleaned table, publish it, return the counts.
+    """Write and publish the cleaned table, then audit the raw table and return the counts.
 
-    Writes, under a fresh run folder: the audit counts, the repeated-row listing,
-    the negative-forecast listing, the schema profile and the cleaned rows. The
-    cleaned table is registered as ``view_name`` whatever the audits find.
+    Writes, under a fresh run folder: the cleaned rows, the audit counts, the
+    repeated-row listing, the negative-forecast listing and the schema profile.
+    The cleaned table is registered as ``view_name`` first, so neither a finding
+    nor a failing audit holds it back.
     """
     root = new_run_folder(spark, "audit_and_clean")
     raw = retail_inventory(spark, tables_dir)
+    write_table(cleaning.clean_inventory(raw), f"{root}/cleaned_inventory").createOrReplaceTempView(view_name)
     written = write_tables(
         {
             f"{root}/audit_counts": audit_counts(raw),
             f"{root}/duplicate_rows": quality.duplicate_rows(raw),
             f"{root}/negative_forecast_rows": quality.negative_forecast_rows(raw),
-            f"{root}/cleaned_inventory": cleaning.clean_inventory(raw),
         }
     )
     counts = written[f"{root}/audit_counts"]
@@ -87,7 +88,6 @@ def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: s
         .alias("null_count"),
     )
     write_table(profile, f"{root}/schema_audit")
-    written[f"{root}/cleaned_inventory"].createOrReplaceTempView(view_name)
     return counts
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from ..schema import RETAIL_COLUMNS, RETAIL_SCHEMA
 
 # One CSV field: either fully double-quoted (inner quotes doubled) or free of quotes and commas.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^",]*'
+# The repeats are possessive (*+): they never step back, so a line of any length needs no deep stack.
+FIELD_PATTERN = r'"(?:[^"]|"")*+"|[^",]*+'
 # A whole line made of such fields separated by commas; an unterminated quote cannot match.
-LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\z"
+LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
 # With a comma put before the line, every field of a well-formed line is one match of a
 # comma and a field, so the fields come out in one left-to-right pass.
 COMMA_AND_FIELD_PATTERN = rf",({FIELD_PATTERN})"
@@ -123,16 +124,3 @@ def rejected_lines(outcomes: DataFrame) -> DataFrame:
         "delivery_id", "line_no", "reason", "bad_column", "line"
     )
 
-
-def spread_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a batch of stored lines over the cluster before the CPU-heavy parse.
-
-    A feed stored as a few large files scans as a few tasks; when the scan has
-    fewer partitions than the cluster's default parallelism the lines are
-    redistributed round-robin. A scan that already splits widely is left alone,
-    so no shuffle is added where the input is spread already.
-    """
-    wanted = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
-        return lines.repartition(wanted)
-    return lines

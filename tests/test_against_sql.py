@@ -61,7 +61,6 @@ PAIRS = {
     "seasonal_sales_by_month": seasonal.SEASONAL_SALES_BY_MONTH_SQL,
     "seasonal_sales_by_year": seasonal.SEASONAL_SALES_BY_YEAR_SQL,
     "seasonal_sales": seasonal.SEASONAL_SALES_SQL,
-    "summer_vs_winter": seasonal.SUMMER_VS_WINTER_SQL,
     "low_net_revenue_products": trends.LOW_NET_REVENUE_PRODUCTS_SQL,
     "units_decline_mom": trends.UNITS_DECLINE_MOM_SQL,
     "revenue_decline_mom": trends.REVENUE_DECLINE_MOM_SQL,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 import shutil
 import tempfile
+import time
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfscope.operators import feed_reports
+from shelfscope.plans import feed_jobs
 from shelfscope.schema import RETAIL_SCHEMA
 from shelfscope.sources.feed import accepted_rows, feed_outcomes, rejected_lines
 from shelfscope.sources.tables import read_table
@@ -198,9 +201,9 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf001):
 
 def test_batch_load_takes_each_file_once(spark, sf001):
     tables = FeedTables(tempfile.mkdtemp(prefix="feed-tables-"))
-    load_feed(spark, sf001, tables, "feed_lines.parquet")
+    load_feed(spark, f"{sf001}/feed_lines.parque[t]", tables)
     first = typed_rows(spark, tables).count()
-    load_feed(spark, sf001, tables, "feed_lines.parquet")
+    load_feed(spark, f"{sf001}/feed_lines.parque[t]", tables)
     assert typed_rows(spark, tables).count() == first
     assert first == accepted_rows(feed_outcomes(read_table(spark, sf001, "feed_lines"))).count()
 
@@ -266,7 +269,6 @@ def test_lateness_counts_accepted_rows(spark, sf001):
 
 def test_registered_streams_equal_their_batch_forms(spark, sf001):
     from shelfscope.operators import cleaning, sales
-    from shelfscope.plans import feed_jobs
 
     batch_rows = feed_jobs.load_inventory_feed(spark, sf001)
     assert same_rows(feed_jobs.stream_inventory_feed(spark, sf001).collect(), batch_rows.collect())
@@ -329,7 +331,6 @@ def test_splitting_matches_python_reader(spark, texts, quote_all, cut):
 
 
 def test_an_empty_feed_gives_empty_tables(spark, sf001):
-    from shelfscope.plans import feed_jobs
 
     folder = tempfile.mkdtemp(prefix="empty-feed-")
     pq.write_table(pq.read_table(f"{sf001}/feed_lines.parquet").slice(0, 0), f"{folder}/feed_lines.parquet")
@@ -337,3 +338,50 @@ def test_an_empty_feed_gives_empty_tables(spark, sf001):
     assert feed_jobs.feed_rejects(spark, folder).count() == 0
     assert feed_jobs.stream_daily_store_units(spark, folder).count() == 0
     assert feed_jobs.stream_top_product_per_month(spark, folder).count() == 0
+
+
+def _feed_folder(spark, sf001, parts: int) -> tuple[str, list[str]]:
+    """A tables folder whose feed is a folder of files, and those files in order of arrival."""
+    tables_dir = tempfile.mkdtemp(prefix="feed-folder-")
+    os.mkdir(f"{tables_dir}/feed_lines.parquet")
+    return tables_dir, _landing_files(spark, sf001, parts)
+
+
+def test_a_feed_folder_gives_the_rows_of_one_file(spark, sf001):
+    tables_dir, paths = _feed_folder(spark, sf001, 3)
+    for path in paths:
+        shutil.copy(path, f"{tables_dir}/feed_lines.parquet")
+    # A file that arrived much earlier than the newest one counts too.
+    oldest = f"{tables_dir}/feed_lines.parquet/{os.path.basename(paths[0])}"
+    os.utime(oldest, (time.time() - 90 * 86400,) * 2)
+    for job in (
+        feed_jobs.load_inventory_feed,
+        feed_jobs.feed_rejects,
+        feed_jobs.stream_inventory_feed,
+        feed_jobs.stream_daily_store_units,
+        feed_jobs.stream_top_product_per_month,
+    ):
+        got, expected = job(spark, tables_dir).collect(), job(spark, sf001).collect()
+        assert expected and same_rows(got, expected), job.__name__
+
+
+def test_a_feed_job_resumes_in_its_folder(spark, sf001):
+    tables_dir, paths = _feed_folder(spark, sf001, 2)
+    jobs = {
+        job: tempfile.mkdtemp(prefix="feed-job-")
+        for job in (feed_jobs.load_inventory_feed, feed_jobs.stream_daily_store_units)
+    }
+    for path in paths:
+        shutil.copy(path, f"{tables_dir}/feed_lines.parquet")
+        got = {job: job(spark, tables_dir, job_dir=folder).collect() for job, folder in jobs.items()}
+    for job, rows in got.items():
+        assert same_rows(rows, job(spark, sf001).collect()), job.__name__
+
+
+def test_very_long_lines_are_parsed(spark):
+    fields = ["2023-01-02", "S1", "P1", "x" * 300_000, "North", "5", "1", "2", "1.00", "2.00", "0", "Sunny", "0", "2.00", "Winter"]
+    quoted = ",".join(f'"{field}"' if len(field) > 100 else field for field in fields)
+    rows = [(1, 2, None, quoted), (1, 3, None, "," * 100_000)]
+    lines = spark.createDataFrame(rows, "delivery_id long, line_no int, received_at timestamp, line string")
+    found = {row.line_no: (row.outcome, row.reason) for row in feed_outcomes(lines).collect()}
+    assert found == {2: ("accepted", None), 3: ("rejected", "malformed")}

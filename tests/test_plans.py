@@ -65,10 +65,12 @@ def test_turnover_and_summer_winter_scan_once(spark, stored):
         assert "Join" not in plan
 
 
-def test_copies_are_searched_on_the_natural_key_first(spark, stored):
-    plan = plan_of(reports.duplicate_count(spark, stored))
-    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
-    # hashpartitioning(key, ..., partitions): the number of keys is the number of commas.
-    widths = [line.split("hashpartitioning(", 1)[1].split("),", 1)[0].count(",") for line in exchanges]
-    assert 3 in widths
-    assert "LeftSemi" in plan
+@pytest.mark.parametrize("name", ["distinct_rows", "duplicate_rows", "duplicate_count"])
+def test_copies_are_found_in_one_shuffle_without_a_join(spark, stored, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
