@@ -10,8 +10,9 @@ position, so frequent words cost no more than rare ones.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import groupby
 from pathlib import Path
 from zlib import crc32
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfscope.llm.word_units import word_units
+from shelfscope.llm.word_units import WordUnits, word_units
 
 #: A block holds the documents whose ids agree in all but so many low bits.
 BLOCK_BITS = 12
@@ -53,13 +54,27 @@ def _packed(**columns: pa.Array) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write_batch(rows)
-    return zstandard.ZstdCompressor(level=3).compress(sink.getvalue())
+    return zstandard.ZstdCompressor(level=9).compress(sink.getvalue())
 
 
 def _unpacked(packed: bytes) -> pa.Table:
     return pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(packed)).read_all()
 
 
+def _dealt_words(units: WordUnits, texts: Iterable[str], tasks: int) -> dict[int, list[str]]:
+    """The distinct words of some texts by the task that encodes them, in order.
+
+    The ids come back in the same order, so the words need not travel again.
+    """
+    lists: dict[int, list[str]] = {}
+    distinct: set[str] = set()
+    for text in texts:
+        distinct.update(units.split(text))
+    for word in sorted(distinct):
+        lists.setdefault(crc32(word.encode()) % tasks, []).append(word)
+    return lists
+
+
 def encode_texts(
     docs: DataFrame,
     tokenizer_file: str,
@@ -86,21 +101,19 @@ def encode_texts(
         units = word_units(shared.value)
         for batch in batches:
             for block, rows in _by_block(batch):
-                lists: list[list[str]] = [[] for _ in range(tasks)]
-                for word in {word for text in rows.column(1).to_pylist() for word in units.split(text)}:
-                    lists[crc32(word.encode()) % tasks].append(word)
-                found = [(task, block, _packed(word=pa.array(words))) for task, words in enumerate(lists) if words]
+                lists = _dealt_words(units, rows.column(1).to_pylist(), tasks)
+                found = [(task, block, _packed(word=pa.array(words))) for task, words in lists.items()]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))) or _NO_WORDS, ["task", "block", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, ids_of = word_units(shared.value), {}
-        for batch in batches:
-            for block, packed in zip(batch.column(1), batch.column(2).to_pylist()):
-                words = _unpacked(packed)["word"].to_pylist()
-                new = [word for word in words if word not in ids_of]
-                ids_of.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, units.encode(new)))
-                result = _packed(word=pa.array(words), ids=pa.array(map(ids_of.get, words), pa.binary()))
-                yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([result])], ["block", "words"])
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (block, task), parts in groupby(rows, key=lambda row: (row[1], row[0])):
+            words = sorted({word for part in parts for word in _unpacked(part[2])["word"].to_pylist()})
+            new = [word for word in words if word not in ids_of]
+            ids_of.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, units.encode(new)))
+            packed = _packed(ids=pa.array(map(ids_of.get, words), pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([task]), pa.array([packed])], ["block", "task", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,16 +121,16 @@ def encode_texts(
                 packed = _packed(**dict(zip(rows.schema.names[1:], rows.columns[1:])))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([packed])], ["block", "rows"])
 
-    def decode(docs_of_block: pa.Table, words_of_block: pa.Table) -> pa.Table:
+    def decode(docs_of_block: pa.Table, ids_of_block: pa.Table) -> pa.Table:
         pieces = byte_pieces(shared.value)
-        ids_of = {}
-        for packed in words_of_block["words"]:
-            words = _unpacked(packed.as_py())
-            ids_of.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
         units = word_units(shared.value)
+        tables = [_unpacked(packed.as_py()) for packed in docs_of_block["rows"]]
+        lists = _dealt_words(units, (text for rows in tables for text in rows["text"].to_pylist()), tasks)
+        ids_of: dict[str, bytes] = {}
+        for task, packed in zip(ids_of_block["task"].to_pylist(), ids_of_block["ids"]):
+            ids_of.update(zip(lists[task], _unpacked(packed.as_py())["ids"].to_pylist(), strict=True))
         kept, results = [], []
-        for packed in docs_of_block["rows"]:
-            rows = _unpacked(packed.as_py())
+        for rows in tables:
             kept.append(rows.select(["doc_id", *keep]))
             for text in rows["text"].to_pylist():
                 ids = b"".join(map(ids_of.__getitem__, units.split(text)))
@@ -131,7 +144,7 @@ def encode_texts(
     schema = StructType([*source.schema.fields[2:], *StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)
     listed = source.mapInArrow(list_words, "task long, block long, words binary").repartitionById(tasks, F.col("task").cast("int"))
-    encoded = listed.mapInArrow(encode_words, "block long, words binary")
+    encoded = listed.sortWithinPartitions("block").mapInArrow(encode_words, "block long, task long, ids binary")
     packed = source.mapInArrow(pack, "block long, rows binary")
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(decode, schema)
 
