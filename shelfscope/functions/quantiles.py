@@ -8,23 +8,19 @@ Spark's own ``percentile`` aggregate merges a value-to-count map of every distin
 value into a single task, which does not hold when a column has billions of
 distinct values. Here the work is spread out instead:
 
-1. Count each distinct value per column (partial aggregation before the shuffle).
+1. Count each distinct value per column (partial aggregation before the shuffle)
+   and write the counts as a table in the shared folder, which every later step reads.
 2. Split each column's distinct values into ranges at approximate quantiles; the
    sketches are small and merge cheaply.
 3. Total the counts per range; a running sum over those few totals gives each
    range's starting position.
-4. Within each range, a running sum over the sorted distinct values gives every
-   value its span of positions. Ranges are sorted in parallel.
-5. Keep the values whose span holds a target position and interpolate.
-
-Only per-column range totals (columns x ranges rows) and the targets (columns x
-fractions rows) are broadcast; both are bounded by the arguments, not the data.
-
-The value counts are written once as a table in the shared folder, which cuts
-their lineage and lets the plan read them several times. A column whose number of
-distinct values is checked to be at most ``single_task_limit`` takes the short
-way instead: Spark's exact ``percentile`` weighted by the counts, whose one
-merging task then holds at most that many entries.
+4. Sort only the ranges that hold a wanted position; a running sum gives each of
+   their values its span of positions.
+5. Keep the values whose span holds a wanted position and interpolate.
+
+Only per-column range totals (columns x ranges rows) and the wanted positions
+(columns x fractions rows) are broadcast; both are bounded by the arguments, not
+the data.
 """
 
 from __future__ import annotations
@@ -83,113 +79,54 @@ def stats_from_counts(freq: DataFrame, scale: int = 2) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    fractions: Sequence[float],
-    ranges: int = 64,
-    single_task_limit: int = 1_000_000,
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], ranges: int = 64
 ) -> DataFrame:
     """(column_name, fraction, value) for each column that has values."""
-    return quantiles_from_counts(value_counts(df, columns), len(columns), fractions, ranges, single_task_limit)
+    return quantiles_from_counts(value_counts(df, columns), fractions, ranges)
 
 
-def quantiles_from_counts(
-    freq: DataFrame,
-    column_count: int,
-    fractions: Sequence[float],
-    ranges: int = 64,
-    single_task_limit: int = 1_000_000,
-) -> DataFrame:
-    """(column_name, fraction, value) from the value counts of ``column_count`` columns.
+def quantiles_from_counts(freq: DataFrame, fractions: Sequence[float], ranges: int = 64) -> DataFrame:
+    """(column_name, fraction, value) from the value counts of one or more columns.
 
-    ``ranges`` sets how many position ranges each column's distinct values are
-    split into; it bounds the broadcast tables, not the accuracy, which is exact.
-    Columns with at most ``single_task_limit`` distinct values, a count checked
-    on the small counts table first, take the weighted single-task percentile.
+    ``ranges`` sets how many ranges each column's distinct values are split
+    into; it bounds the broadcast tables, not the accuracy, which is exact.
     """
-    distinct = freq.groupBy("column_name").agg(F.count("*").alias("values"))
-    small = [r.column_name for r in distinct.where(F.col("values") <= single_task_limit).collect()]
-    parts = []
-    if small:
-        parts.append(_weighted_percentiles(freq.where(F.col("column_name").isin(small)), fractions))
-    if len(small) < column_count:
-        many = freq.where(~F.col("column_name").isin(small)) if small else freq
-        parts.append(_ranged_quantiles(many, fractions, ranges))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def _weighted_percentiles(freq: DataFrame, fractions: Sequence[float]) -> DataFrame:
-    """Exact percentiles from value counts, one merging task per column."""
-    wanted = [float(p) for p in fractions]
-    per_column = freq.groupBy("column_name").agg(F.percentile("v", wanted, F.col("cnt")).alias("values"))
-    return per_column.select(
-        "column_name",
-        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in wanted]).alias("fraction"), F.col("values").alias("value"))).alias("q"),
-    ).select("column_name", F.col("q.fraction").alias("fraction"), F.col("q.value").alias("value"))
-
-
-def _ranged_quantiles(freq: DataFrame, fractions: Sequence[float], ranges: int) -> DataFrame:
-    """Exact quantiles from value counts split into ranges sorted in parallel."""
     splits = [i / ranges for i in range(1, ranges)]
-    bounds = freq.groupBy("column_name").agg(
-        F.percentile_approx("v", splits, 10000).alias("bounds"),
-        F.sum("cnt").alias("n"),
-    )
-    ranged = freq.join(F.broadcast(bounds), "column_name").withColumn(
-        "range_id", F.size(F.filter("bounds", lambda b: b < F.col("v")))
+    columns = freq.groupBy("column_name").agg(
+        F.percentile_approx("v", splits, 10000).alias("bounds"), F.sum("cnt").alias("n")
     )
+    range_id = F.size(F.filter("bounds", lambda bound: bound < F.col("v")))
+    ranged = freq.join(F.broadcast(columns), "column_name").select("column_name", range_id.alias("range_id"), "v", "cnt")
 
-    range_totals = ranged.groupBy("column_name", "range_id").agg(F.sum("cnt").alias("range_cnt"))
-    by_range = Window.partitionBy("column_name").orderBy("range_id")
-    range_start = range_totals.select(
-        "column_name",
-        "range_id",
-        (F.sum("range_cnt").over(by_range) - F.col("range_cnt")).alias("range_start"),
+    range_end = F.sum("range_cnt").over(Window.partitionBy("column_name").orderBy("range_id"))
+    spans = (
+        ranged.groupBy("column_name", "range_id")
+        .agg(F.sum("cnt").alias("range_cnt"))
+        .select("column_name", "range_id", (range_end - F.col("range_cnt")).alias("range_start"), range_end.alias("range_end"))
     )
+    wanted = _wanted_places(columns, fractions)
+    held = wanted.join(spans, "column_name").where("range_start <= place AND place < range_end")
+    sorted_ranges = held.select("column_name", "range_id", "range_start").distinct()
 
     in_range = Window.partitionBy("column_name", "range_id").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    spans = (
-        ranged.join(F.broadcast(range_start), ["column_name", "range_id"])
-        .withColumn("span_end", F.col("range_start") + F.sum("cnt").over(in_range))
-        .withColumn("span_start", F.col("span_end") - F.col("cnt"))
-        .select("column_name", "v", "span_start", "span_end")
+    values = ranged.join(F.broadcast(sorted_ranges), ["column_name", "range_id"]).select(
+        "column_name", "v", "cnt", (F.col("range_start") + F.sum("cnt").over(in_range)).alias("end")
     )
+    hits = values.join(F.broadcast(wanted), "column_name").where("end - cnt <= place AND place < end")
+    return hits.groupBy("column_name", "fraction").agg(F.sum(F.col("weight") * F.col("v")).alias("value"))
 
-    wanted = F.array(*[F.lit(float(p)) for p in fractions])
-    targets = (
-        bounds.select(F.col("column_name").alias("target_column"), "n", F.explode(wanted).alias("fraction"))
-        .withColumn("pos", F.col("fraction") * (F.col("n") - 1))
-        .withColumn("lo", F.floor("pos"))
-        .withColumn("hi", F.ceil("pos"))
-    )
 
-    def holds(position: str):
-        return (F.col("span_start") <= F.col(position)) & (F.col(position) < F.col("span_end"))
-
-    hits = spans.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("target_column")) & (holds("lo") | holds("hi")),
-    ).select(
-        "column_name",
-        "fraction",
-        "pos",
-        "lo",
-        "hi",
-        F.when(holds("lo"), F.col("v")).alias("lo_v"),
-        F.when(holds("hi"), F.col("v")).alias("hi_v"),
+def _wanted_places(columns: DataFrame, fractions: Sequence[float]) -> DataFrame:
+    """The one or two places around each fraction's position, weighted by their nearness to it."""
+    listed = F.explode(F.array(*[F.lit(float(p)) for p in fractions]))
+    positions = columns.select("column_name", "n", listed.alias("fraction")).select(
+        "column_name", "fraction", (F.col("fraction") * (F.col("n") - 1)).alias("position")
     )
-    return hits.groupBy("column_name", "fraction").agg(
-        F.when(
-            F.max("lo") == F.max("hi"), F.max("lo_v")
-        ).otherwise(
-            (F.max("hi") - F.max("pos")) * F.max("lo_v")
-            + (F.max("pos") - F.max("lo")) * F.max("hi_v")
-        ).alias("value")
+    around = F.explode(F.array_distinct(F.array(F.floor("position"), F.ceil("position"))))
+    return positions.select("column_name", "fraction", "position", around.alias("place")).select(
+        "column_name", "fraction", "place", (1 - F.abs(F.col("position") - F.col("place"))).alias("weight")
     )
 
 

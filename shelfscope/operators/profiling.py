@@ -39,12 +39,18 @@ def _pick(column: str, field: str) -> Column:
     return F.max(F.when(F.col("column_name") == column, F.col(field)))
 
 
-def summary_stats(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _counts_of(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None) -> DataFrame:
+    """The value counts of ``columns``: those given, or else taken from the rows."""
+    return value_counts(clean, columns) if counts is None else counts.where(F.col("column_name").isin(*columns))
+
+
+def summary_stats(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """One row: min_X, max_X (in X's type), avg_X and exact median_X (doubles) per column.
 
     Everything comes from one table of value counts, so the rows are read once.
+    Several reports over the same rows can share one such table as ``counts``.
     """
-    freq = value_counts(clean, columns)
+    freq = _counts_of(clean, columns, counts)
     stats = stats_from_counts(freq)
     types = {f.name: f.dataType for f in clean.schema.fields}
     stats_row = stats.agg(
@@ -58,7 +64,7 @@ def summary_stats(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         ]
     )
-    medians = _pivot_quantiles(quantiles_from_counts(freq, len(columns), [0.5]), columns, [0.5])
+    medians = _pivot_quantiles(quantiles_from_counts(freq, [0.5]), columns, [0.5])
     merged = merge_rows([stats_row, medians])
     return merged.select(
         *[
@@ -74,29 +80,29 @@ def summary_stats(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def summary_units(clean: DataFrame) -> DataFrame:
+def summary_units(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Range, mean and exact median of units sold and units ordered."""
-    return summary_stats(clean, ["units_sold", "units_ordered"])
+    return summary_stats(clean, ["units_sold", "units_ordered"], counts)
 
 
-def summary_price_discount(clean: DataFrame) -> DataFrame:
+def summary_price_discount(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Range, mean and exact median of price and discount."""
-    return summary_stats(clean, ["price", "discount"])
+    return summary_stats(clean, ["price", "discount"], counts)
 
 
-def summary_inventory(clean: DataFrame) -> DataFrame:
+def summary_inventory(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Range, mean and exact median of stock on hand."""
-    return summary_stats(clean, ["inventory"])
+    return summary_stats(clean, ["inventory"], counts)
 
 
-def summary_demand_forecast(clean: DataFrame) -> DataFrame:
+def summary_demand_forecast(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Range, mean and exact median of the demand forecast, negatives included."""
-    return summary_stats(clean, ["demand_forecast"])
+    return summary_stats(clean, ["demand_forecast"], counts)
 
 
-def summary_competitor_pricing(clean: DataFrame) -> DataFrame:
+def summary_competitor_pricing(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Range, mean and exact median of competitor prices."""
-    return summary_stats(clean, ["competitor_pricing"])
+    return summary_stats(clean, ["competitor_pricing"], counts)
 
 
 def date_range(clean: DataFrame) -> DataFrame:
@@ -104,9 +110,9 @@ def date_range(clean: DataFrame) -> DataFrame:
     return clean.agg(F.min("sales_date").alias("start_date"), F.max("sales_date").alias("end_date"))
 
 
-def quartile_arrays(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
+def quartile_arrays(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """One row: quartiles_X, the exact [q1, median, q3] of each column, NULL without values."""
-    q = quantiles_from_counts(value_counts(clean, columns), len(columns), QUARTILES)
+    q = quantiles_from_counts(_counts_of(clean, columns, counts), QUARTILES)
     row = _pivot_quantiles(q, columns, QUARTILES)
     return row.select(
         *[
@@ -119,29 +125,29 @@ def quartile_arrays(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def quartiles_units(clean: DataFrame) -> DataFrame:
+def quartiles_units(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of units sold and units ordered."""
-    return quartile_arrays(clean, ["units_sold", "units_ordered"])
+    return quartile_arrays(clean, ["units_sold", "units_ordered"], counts)
 
 
-def quartiles_price_discount(clean: DataFrame) -> DataFrame:
+def quartiles_price_discount(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of price and discount."""
-    return quartile_arrays(clean, ["price", "discount"])
+    return quartile_arrays(clean, ["price", "discount"], counts)
 
 
-def quartiles_inventory(clean: DataFrame) -> DataFrame:
+def quartiles_inventory(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of stock on hand."""
-    return quartile_arrays(clean, ["inventory"])
+    return quartile_arrays(clean, ["inventory"], counts)
 
 
-def quartiles_demand_forecast(clean: DataFrame) -> DataFrame:
+def quartiles_demand_forecast(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of the demand forecast."""
-    return quartile_arrays(clean, ["demand_forecast"])
+    return quartile_arrays(clean, ["demand_forecast"], counts)
 
 
-def quartiles_competitor_pricing(clean: DataFrame) -> DataFrame:
+def quartiles_competitor_pricing(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact quartiles of competitor prices."""
-    return quartile_arrays(clean, ["competitor_pricing"])
+    return quartile_arrays(clean, ["competitor_pricing"], counts)
 
 
 def numeric_column_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -158,7 +164,7 @@ def numeric_column_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_CO
         fraction(F.col("total"), F.col("non_null")).alias("avg_value"),
     )
     names = dict(zip(QUARTILES, ("q1", "median", "q3")))
-    q = quantiles_from_counts(freq, len(columns), QUARTILES).groupBy("column_name").agg(
+    q = quantiles_from_counts(freq, QUARTILES).groupBy("column_name").agg(
         *[
             F.max(F.when(F.col("fraction") == p, F.round("value", QUANTILE_DIGITS))).alias(name)
             for p, name in names.items()

@@ -86,45 +86,61 @@ def forecast_bias_by_category_month(clean: DataFrame) -> DataFrame:
 def category_month_dashboard(clean: DataFrame) -> DataFrame:
     """One row per month and category: units, net revenue, products, turnover and best sellers.
 
-    Product totals are ranked within their month and category, then summed up
-    in the same partitioning, so the rollup adds no shuffle; the turnover joins
-    on the same keys.
+    The best sellers are filtered by rank, so each task passes on only its own
+    candidates; the sums need no ranking at all.
     """
+    month_category = ["sales_month", "category"]
     kept = clean.where(F.col("sales_date").isNotNull() & F.col("category").isNotNull())
     products = kept.groupBy(month_label().alias("sales_month"), "category", "product_id").agg(
         F.sum("units_sold").alias("units_sold"),
         F.sum(net_revenue()).alias("net_revenue"),
     )
-    window = Window.partitionBy("sales_month", "category").orderBy(
-        F.col("product_id").isNull().asc(), F.col("units_sold").desc()
-    )
-    ranked = products.withColumn("_rank", F.rank().over(window))
-    rollup = ranked.groupBy("sales_month", "category").agg(
+    rollup = products.groupBy(*month_category).agg(
         F.sum("units_sold").alias("units_sold"),
         F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
         F.count("product_id").alias("products"),
-        F.sort_array(
-            F.collect_list(F.when((F.col("_rank") == 1) & F.col("product_id").isNotNull(), F.col("product_id")))
-        ).alias("top_products"),
+    )
+    place = F.rank().over(Window.partitionBy(*month_category).orderBy(F.desc("units_sold")))
+    best = (
+        products.where(F.col("product_id").isNotNull())
+        .select(*month_category, "product_id", place.alias("place"))
+        .where("place = 1")
+        .groupBy(*month_category)
+        .agg(F.sort_array(F.collect_list("product_id")).alias("best_products"))
     )
     turnover = inventory_turnover(kept).select(
         F.col("inventory_month").alias("sales_month"), "category", "inventory_turnover_rate"
     )
-    return rollup.join(turnover, ["sales_month", "category"], "left").select(
-        "sales_month", "category", "units_sold", "net_revenue", "products", "inventory_turnover_rate", "top_products"
+    return rollup.join(best, month_category, "left").join(turnover, month_category, "left").select(
+        *month_category,
+        "units_sold",
+        "net_revenue",
+        "products",
+        "inventory_turnover_rate",
+        F.coalesce("best_products", F.array().cast("array<string>")).alias("top_products"),
     )
 
 
 def product_month_scorecard(clean: DataFrame) -> DataFrame:
-    """One row per product-month: volume, net revenue, forecast, true overstock ratio and rank."""
+    """One row per product-month: volume, net revenue, forecast, true overstock ratio and rank.
+
+    A product's rank is one more than the number of products that sold more in
+    the month. These are counted by running sums over the distinct unit totals,
+    so no task has to hold all products of a month.
+    """
     totals = clean.groupBy(month_label().alias("sales_month"), *PRODUCT).agg(
         F.sum("units_sold").alias("units_sold"),
         F.sum("units_ordered").alias("units_ordered"),
         F.sum(net_revenue()).cast("decimal(38,4)").alias("net_revenue"),
         F.sum("demand_forecast").cast("decimal(38,2)").alias("forecast"),
     )
-    window = Window.partitionBy("sales_month").orderBy(F.col("units_sold").desc())
-    return totals.select(
+    sellers = totals.groupBy(F.col("sales_month").alias("ranked_month"), F.col("units_sold").alias("ranked_units")).agg(
+        F.count("*").alias("products")
+    )
+    up_to_here = F.sum("products").over(Window.partitionBy("ranked_month").orderBy(F.desc("ranked_units")))
+    ranks = sellers.withColumn("units_rank", (up_to_here - F.col("products") + 1).cast("int"))
+    same = F.col("sales_month").eqNullSafe(F.col("ranked_month")) & F.col("units_sold").eqNullSafe(F.col("ranked_units"))
+    return totals.join(ranks, same).select(
         "sales_month",
         *PRODUCT,
         "units_sold",
@@ -132,7 +148,7 @@ def product_month_scorecard(clean: DataFrame) -> DataFrame:
         "net_revenue",
         "forecast",
         fraction(F.col("units_ordered") - F.col("units_sold"), F.col("units_sold")).alias("overstock_ratio"),
-        F.rank().over(window).cast("int").alias("units_rank"),
+        "units_rank",
     )
 
 

@@ -60,32 +60,36 @@ def stream_inventory_feed(spark: SparkSession, tables_dir: str, job_dir: str | N
     return typed_rows(spark, tables)
 
 
-def _state_session(spark: SparkSession) -> SparkSession:
-    """A session for a stateful stream whose state is split no wider than the cluster's cores.
+def _state_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session for a stateful stream; without a number its state takes the session's shuffle partitions.
 
-    The number of state partitions is fixed when a stream first starts; it is
-    the smaller of the session's shuffle partitions and the default parallelism.
+    A stream keeps the number it first starts with, so choose it for the state
+    that is to come.
     """
     session = spark.newSession()
-    width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    width = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     session.conf.set("spark.sql.shuffle.partitions", str(width))
     return session
 
 
-def stream_daily_store_units(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_daily_store_units(
+    spark: SparkSession, tables_dir: str, job_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Maintain rows and units per day and store from the feed; return the current totals."""
     root = job_dir or new_run_folder(spark, "daily_store_units")
-    totals = running.daily_store_units(feed_line_stream(_state_session(spark), _feed_source(tables_dir)))
+    totals = running.daily_store_units(feed_line_stream(_state_session(spark, state_partitions), _feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     return running.latest_totals(
         spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES, schema=totals.schema
     )
 
 
-def stream_top_product_per_month(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_top_product_per_month(
+    spark: SparkSession, tables_dir: str, job_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Maintain monthly product totals from the cleaned feed rows; return each month's best sellers."""
     root = job_dir or new_run_folder(spark, "monthly_product_units")
-    totals = running.monthly_product_units(feed_line_stream(_state_session(spark), _feed_source(tables_dir)))
+    totals = running.monthly_product_units(feed_line_stream(_state_session(spark, state_partitions), _feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
         spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES, schema=totals.schema

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, inventory, profiling, quality, sales, seasonal
-from ..functions.quantiles import merge_rows
-from ..schema import RETAIL_COLUMNS
+from ..functions.quantiles import merge_rows, value_counts
+from ..schema import NUMERIC_COLUMNS, RETAIL_COLUMNS
 from ..session import new_run_folder
 from ..sources.tables import read_table, retail_inventory, write_table, write_tables
 from .reports import CLEANED_VIEW
@@ -91,19 +91,23 @@ def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: s
     return counts
 
 
-# The reports of the full analysis run, by name, each over the cleaned rows.
-ANALYSIS_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# The reports of the full analysis run, by name: those made from value counts of the numeric columns.
+VALUE_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "summary_units": profiling.summary_units,
     "summary_price_discount": profiling.summary_price_discount,
     "summary_inventory": profiling.summary_inventory,
     "summary_demand_forecast": profiling.summary_demand_forecast,
     "summary_competitor_pricing": profiling.summary_competitor_pricing,
-    "date_range": profiling.date_range,
     "quartiles_units": profiling.quartiles_units,
     "quartiles_price_discount": profiling.quartiles_price_discount,
     "quartiles_inventory": profiling.quartiles_inventory,
     "quartiles_demand_forecast": profiling.quartiles_demand_forecast,
     "quartiles_competitor_pricing": profiling.quartiles_competitor_pricing,
+}
+
+# Those made from the cleaned rows.
+ROW_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "date_range": profiling.date_range,
     "category_counts": profiling.category_counts,
     "region_counts": profiling.region_counts,
     "weather_counts": profiling.weather_counts,
@@ -129,17 +133,19 @@ ANALYSIS_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def run_analysis(spark: SparkSession, cleaned: DataFrame, root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis report under ``root`` and return (report, rows) per report.
 
-    The reports are independent jobs and run a few at a time. The row counts
-    are read back from the written tables.
+    The reports are independent jobs and run a few at a time; summaries and
+    quartiles share one table of value counts. The row counts are read back
+    from the written tables.
     """
-    written = write_tables(
-        {f"{root}/{name}": partial(report, cleaned) for name, report in ANALYSIS_REPORTS.items()}, parallel_jobs
-    )
-    counts = [
+    counts = value_counts(cleaned, NUMERIC_COLUMNS)
+    reports = {name: partial(report, cleaned, counts) for name, report in VALUE_REPORTS.items()}
+    reports |= {name: partial(report, cleaned) for name, report in ROW_REPORTS.items()}
+    written = write_tables({f"{root}/{name}": report for name, report in reports.items()}, parallel_jobs)
+    sizes = [
         written[f"{root}/{name}"].agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows")
-        for name in ANALYSIS_REPORTS
+        for name in reports
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def run_inventory_analytics(spark: SparkSession, tables_dir: str, view_name: str = CLEANED_VIEW) -> DataFrame:

@@ -313,6 +313,6 @@ def units_sold_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators import model
 
     train, test = model.split_by_date(cleaned_rows(spark, tables_dir), *TRAIN_PERIOD, *TEST_PERIOD)
-    fitted = model.fit_units_model(train)
-    fitted.save(new_run_folder(spark, "units_sold_model") + "/model")
-    return model.predict_units(fitted, test)
+    path = new_run_folder(spark, "units_sold_model") + "/model"
+    model.fit_units_model(train).save(path)
+    return model.predict_units(model.UnitsModel.load(spark, path), test)

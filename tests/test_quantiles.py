@@ -1,4 +1,4 @@
-"""Exact quantiles, by both of their ways, against a brute-force sort of random data."""
+"""Exact quantiles against a brute-force sort and against Spark's own percentiles."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfscope.functions.quantiles import exact_quantiles
+from shelfscope.plans import reports
+from shelfscope.schema import NUMERIC_COLUMNS
 
 FRACTIONS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 
@@ -28,14 +31,14 @@ columns = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(a=columns, b=columns, limit=st.sampled_from([0, 10**6]))
-def test_matches_brute_force(spark, a, b, limit):
+@given(a=columns, b=columns, ranges=st.sampled_from([2, 4, 64]))
+def test_matches_brute_force(spark, a, b, ranges):
     width = max(len(a), len(b))
     rows = [(a[i] if i < len(a) else None, b[i] if i < len(b) else None) for i in range(width)]
     df = spark.createDataFrame(rows, "a long, b long")
     got = {
         (r.column_name, r.fraction): r.value
-        for r in exact_quantiles(df, ["a", "b"], FRACTIONS, ranges=4, single_task_limit=limit).collect()
+        for r in exact_quantiles(df, ["a", "b"], FRACTIONS, ranges=ranges).collect()
     }
     for name, column in (("a", a), ("b", b)):
         present = [v for v in column if v is not None]
@@ -48,22 +51,15 @@ def test_matches_brute_force(spark, a, b, limit):
 
 def test_one_value_repeated_many_times(spark):
     df = spark.createDataFrame([(7,)] * 500 + [(1,), (100,)], "x int")
-    for limit in (0, 10):
-        got = {r.fraction: r.value for r in exact_quantiles(df, ["x"], (0.0, 0.5, 1.0), single_task_limit=limit).collect()}
-        assert got == {0.0: 1.0, 0.5: 7.0, 1.0: 100.0}
+    got = {r.fraction: r.value for r in exact_quantiles(df, ["x"], (0.0, 0.5, 1.0)).collect()}
+    assert got == {0.0: 1.0, 0.5: 7.0, 1.0: 100.0}
 
 
-def test_both_ways_agree_on_stored_rows(spark, sf001):
-    from shelfscope.plans import reports
-    from shelfscope.schema import NUMERIC_COLUMNS
-
+def test_agrees_with_percentiles_of_the_stored_rows(spark, sf001):
     clean = reports.cleaned_rows(spark, sf001)
-    fractions = (0.25, 0.5, 0.75)
-    weighted = {(r.column_name, r.fraction): r.value for r in exact_quantiles(clean, NUMERIC_COLUMNS, fractions).collect()}
-    ranged = {
-        (r.column_name, r.fraction): r.value
-        for r in exact_quantiles(clean, NUMERIC_COLUMNS, fractions, ranges=16, single_task_limit=0).collect()
-    }
-    assert weighted.keys() == ranged.keys() and len(weighted) == len(NUMERIC_COLUMNS) * len(fractions)
-    for key, value in weighted.items():
-        assert ranged[key] == pytest.approx(value, rel=1e-12, abs=1e-9)
+    fractions = [0.25, 0.5, 0.75]
+    expected = clean.agg(*(F.percentile(F.col(c).cast("double"), fractions).alias(c) for c in NUMERIC_COLUMNS)).first()
+    got = {(r.column_name, r.fraction): r.value for r in exact_quantiles(clean, NUMERIC_COLUMNS, fractions).collect()}
+    assert len(got) == len(NUMERIC_COLUMNS) * len(fractions)
+    for (column, fraction), value in got.items():
+        assert value == pytest.approx(expected[column][fractions.index(fraction)], rel=1e-12, abs=1e-9)
