@@ -3,48 +3,72 @@
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Bytes of text in a block, and slots in a period of the schedule.
+from shelfscope.llm.storage import stored
+
+#: Bytes of text in a block.
 BLOCK_BYTES = 64 * 1024
-PERIOD = 1000
 #: Documents that are put in order together.
 GROUP_ROWS = 50_000
+#: Slots from here on belong to sources without a weight.
+LAST_SLOT = 2**62
+#: Blocks of one source in a row of the schedule.
+SCHEDULE_BLOCKS = 4096
 
 
-def period_quotas(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Blocks of each source in a period: its weight in whole blocks, one at least."""
-    total = sum(weights.values())
-    return {source: max(1, round(period * weight / total)) for source, weight in weights.items() if weight > 0}
-
-
-def fair_slots(quotas: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period, by Pfair scheduling.
+def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array]:
+    """The slots of all blocks of each source with a weight, by Pfair scheduling.
 
     Block j of a source with share w is released at slot j / w and due by slot
     (j + 1) / w. Of the released blocks, the one due first takes the next slot.
-    All are then on time, so at every slot each source has had its share of the
-    slots so far, give or take less than one block.
+    All are then on time, so at every slot each source that has not run out has
+    had its share of the slots so far, give or take less than one block. The
+    shares are exact fractions, so nothing adds up over a long run. The slots
+    of sources that have run out stay empty unless another block is waiting.
     """
-    period = sum(quotas.values())
-    slots: dict[str, list[int]] = {source: [] for source in quotas}
-    waiting = [(0, source) for source in quotas]
+    exact = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    parts = {source: int(weight * scale) for source, weight in exact.items()}
+    total = sum(parts.values())
+    slots = {source: array("q") for source in parts}
+    waiting = [(0, source) for source in parts if blocks.get(source, 0) > 0]
     heapq.heapify(waiting)
     ready: list[tuple[int, str]] = []
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             source = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // quotas[source]), source))
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * total // parts[source]), source))
         source = heapq.heappop(ready)[1]
-        slots[source].append(slot)
-        if len(slots[source]) < quotas[source]:
-            heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
+        slots[source].append(min(slot, LAST_SLOT - 1))
+        if len(slots[source]) < blocks[source]:
+            heapq.heappush(waiting, (len(slots[source]) * total // parts[source], source))
+        slot += 1
     return slots
 
 
+def _schedule(spark: SparkSession, slots: Mapping[str, array]) -> DataFrame:
+    """The slots as a table of source, block and slot."""
+    runs = [(source, at, found[at : at + SCHEDULE_BLOCKS]) for source, found in slots.items() for at in range(0, len(found), SCHEDULE_BLOCKS)]
+    sources, firsts, parts = zip(*runs) if runs else ((), (), ())
+    columns = [pa.array(sources, pa.string()), pa.array(firsts, pa.int64()), pa.array(map(np.asarray, parts), pa.list_(pa.int64()))]
+    packed = spark.createDataFrame(pa.table(columns, names=["source", "first", "slots"]))
+    return packed.select("source", "first", F.posexplode("slots").alias("at", "slot")).select(
+        "source", (F.col("first") + F.col("at")).alias("block"), "slot"
+    )
+
+
 def damped_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:
     """A weight for each source: its bytes of text to a power below one, so that small sources gain.
 
@@ -74,17 +98,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], block_bytes: int
     follow after all others, and a null or empty text counts as one byte.
 
     A source may hold most of the corpus, so its documents are ordered in many
-    groups by hash, and running sums over the groups place each one.
+    groups by hash, and running sums over the groups place each one. The sizes
+    of the sources and one number for each block are all that the calling
+    process holds.
     """
-    spark = docs.sparkSession
-    slots = fair_slots(period_quotas(weights)) if weights else {}
-    rows = [(source, len(found), found) for source, found in slots.items()]
-    schedule = spark.createDataFrame(rows, "source string, quota int, slots array<int>")
-    period = sum(len(found) for found in slots.values())
-    groups = docs.count() // GROUP_ROWS + 1
-    order = F.xxhash64("doc_id", "size")
     sized = docs.select("doc_id", _source().alias("source"), _size().alias("size"))
-    sized = sized.withColumn("order", order).withColumn("group", F.pmod("order", F.lit(groups)))
+    sized = stored(sized.withColumn("order", F.xxhash64("doc_id", "size")), "document_sizes")
+    totals = sized.groupBy("source").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
+    blocks = {row.source: -(-row.bytes // block_bytes) for row in totals}
+    schedule = _schedule(docs.sparkSession, fair_slots(weights, blocks))
+    groups = sum(row.rows for row in totals) // GROUP_ROWS + 1
+    sized = sized.withColumn("group", F.pmod("order", F.lit(groups)))
     sums = sized.groupBy("source", "group").agg(F.sum("size").alias("group_size"))
     before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source", "group", F.coalesce(F.sum("group_size").over(before), F.lit(0)).alias("group_start"))
@@ -95,11 +119,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], block_bytes: int
         .withColumn("start", F.col("group_start") + F.col("start"))
         .withColumn("block", F.floor(F.col("start") / block_bytes))
     )
-    turn = F.floor(F.col("block") / F.col("quota"))
-    slot = turn * period + F.get("slots", (F.col("block") % F.col("quota")).cast("int"))
-    last = F.lit(2**62) + F.col("block")
-    return placed.join(F.broadcast(schedule), "source", "left").select(
-        "doc_id", "source", "block", F.coalesce(slot, last).alias("slot"), F.col("start").alias("place")
+    last = F.lit(LAST_SLOT) + F.col("block")
+    return placed.join(schedule, ["source", "block"], "left").select(
+        "doc_id", "source", "block", F.coalesce("slot", last).alias("slot"), F.col("start").alias("place")
     )
 
 

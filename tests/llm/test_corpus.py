@@ -189,13 +189,28 @@ def test_secrets_are_found_and_masked(spark, empty):
     assert secret_scan.scan_secrets(empty, secret_filter).count() == 0
 
 
-def test_every_source_is_within_one_block_of_its_share():
-    quotas = mixing.period_quotas({"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.7})
-    slots, period = mixing.fair_slots(quotas), sum(quotas.values())
-    assert sorted(slot for found in slots.values() for slot in found) == list(range(period))
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.7},
+        {"large": 10**0.5, **{f"s{i}": 1.0 for i in range(20)}},
+        {"large": 32.0, **{f"s{i}": 1.0 for i in range(2000)}},
+    ],
+)
+def test_every_source_is_within_one_block_of_its_weight(weights):
+    run, total = 20_000, sum(weights.values())
+    slots = mixing.fair_slots(weights, {source: int(run * weight / total) + 2 for source, weight in weights.items()})
+    taken = sorted(slot for found in slots.values() for slot in found)
+    assert taken[:run] == list(range(run)) and len(set(taken)) == len(taken)
     for source, found in slots.items():
-        had = np.cumsum(np.isin(np.arange(period), found))
-        assert np.abs(had - np.arange(1, period + 1) * quotas[source] / period).max() < 1
+        had = np.searchsorted(np.array(found), np.arange(run), "right")
+        assert np.abs(had - np.arange(1, run + 1) * weights[source] / total).max() < 1 + 1e-9
+
+
+def test_sources_that_run_out_leave_the_others_their_shares():
+    slots = mixing.fair_slots({"a": 1.0, "b": 1.0, "absent": 2.0}, {"a": 2, "b": 50, "unweighted": 3})
+    assert len(slots["a"]) == 2 and len(slots["b"]) == 50
+    assert all(4 * j <= slot < 4 * (j + 1) for j, slot in enumerate(slots["b"]))
 
 
 def test_the_mix_holds_every_document_once(docs, texts, empty):
