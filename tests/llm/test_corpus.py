@@ -189,6 +189,37 @@ def test_secrets_are_found_and_masked(spark, empty):
     assert secret_scan.scan_secrets(empty, secret_filter).count() == 0
 
 
+def test_short_and_odd_secrets_are_found_where_they_are_assigned(spark):
+    """All passwords are made up for the test."""
+    secrets = [
+        ('password = "{}" # login', "Winter2024!"),
+        ("pwd={}", "k3yb0ardcat"),
+        ("see postgres://app:{}@db/x for it", "s3cr3t"),
+        ("https://oauth2:{}@host/x", "p@ss:w0rd"),
+        ('{{"db_password": "{}", "port": 5}}', "a b&c;d=é7"),
+        ("Server=x;Pwd={};Database=y", "q9$,Z"),
+        ("my password is {}.", "Tr0ub4dor&3"),
+        ("run --db-password {} now", "h7nter2x"),
+        ('password: str = "{}"', "Ab3#"),
+    ]
+    plain = [
+        "The password is required. Token: the smallest part of a text.",
+        "password = getPassword()\ntoken = None",
+        "at http://host:8080/x you see the author: someone",
+        'password = "${DB_PASSWORD}"',
+    ]
+    rows = [(i, text.format(secret), "s", "x") for i, (text, secret) in enumerate(secrets)]
+    rows += [(100 + i, text, "s", "x") for i, text in enumerate(plain)]
+    rows += [(None, 'password = "Winter2024!" and Winter2024! again', "s", "x"), (None, plain[0], "s", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    secret_filter = secret_scan.train_secret_filter(secret_scan.starter_findings(spark))
+    found = secret_scan.scan_secrets(docs.where("doc_id IS NOT NULL"), secret_filter).collect()
+    assert {(row.doc_id, row.start, row.secret) for row in found} == {(i, text.format("\0").index("\0"), secret) for i, (text, secret) in enumerate(secrets)}
+    masked = secret_scan.mask_secrets(docs, secret_filter).collect()
+    expected = [text.format("<SECRET>") for text, _ in secrets] + plain + ['password = "<SECRET>" and <SECRET> again', plain[0]]
+    assert sorted(row.text for row in masked) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "weights",
     [
