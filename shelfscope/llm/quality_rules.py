@@ -23,7 +23,7 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 
 RULE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-#: Labelled documents that the forest and its threshold are made from, at most.
+#: Labelled documents that the forests grow on, at most.
 SAMPLE_ROWS = 20_000
 TREES, TREE_ROWS = 64, 256
 #: A threshold needs so many labelled documents beyond it, and so large a share of bad ones among them.
@@ -130,33 +130,57 @@ class QualityRules:
         return kept
 
 
-def calibrated_threshold(oddness: np.ndarray, good: np.ndarray) -> float:
-    """The lowest oddness from which nearly all labelled documents are bad; infinite if there is none."""
-    levels = np.unique(oddness)[::-1]
-    all_from = [(oddness >= level).sum() for level in levels]
-    bad_from = [((oddness >= level) & ~good).sum() for level in levels]
-    fit = [level for level, n, bad in zip(levels, all_from, bad_from) if n >= MIN_REJECTED and bad >= BAD_SHARE * n]
-    return float(min(fit, default=math.inf))
+def calibrated_threshold(levels: np.ndarray, rows: np.ndarray, bad: np.ndarray) -> float:
+    """The lowest oddness from which nearly all labelled documents are bad; infinite if there is none.
+
+    ``rows`` and ``bad`` count all labelled documents and the bad ones at each level.
+    """
+    order = np.argsort(-levels)
+    all_from, bad_from = np.cumsum(rows[order]), np.cumsum(bad[order])
+    return float(min(levels[order][(all_from >= MIN_REJECTED) & (bad_from >= BAD_SHARE * all_from)], default=math.inf))
 
 
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> QualityRules:
     """Grow the forests on labelled documents and set their thresholds from the labels.
 
-    At most ``max_rows`` labelled documents are used, of which those failing the
-    base rules are left out. Each share has a forest of its own, so that an odd
-    value is not hidden by others that vary among good documents. Without
-    labelled documents nothing counts as odd.
+    The forests grow on at most ``max_rows`` labelled documents; the thresholds
+    come from all of them. Those failing the base rules are left out. Each share
+    has a forest of its own, so that an odd value is not hidden by others that
+    vary among good documents. Without labelled documents nothing counts as odd.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows)
-    measured = per_text(sample, _statistics, f"{RULE_FIELDS}, shares array<double>", keep=("doc_id", "label"))
-    rows = measured.select("doc_id", "label", "n_words", "n_repeat_words", "shares").orderBy("doc_id").collect()
+    measured = per_text(sample, _statistics, f"{RULE_FIELDS}, shares array<double>")
+    rows = measured.select("doc_id", "n_words", "n_repeat_words", "shares").orderBy("doc_id").collect()
     rows = [row for row in rows if not fails_base_rules(row.n_words, row.n_repeat_words)]
     if not rows:
         return QualityRules([], [])
-    shares, good = np.array([row.shares for row in rows]), np.array([row.label == 1 for row in rows])
+    shares = np.array([row.shares for row in rows])
     forests = [IsolationForest.fit(shares[:, [i]]) for i in range(shares.shape[1])]
-    odd = (forest.score(shares[:, [i]]) for i, forest in enumerate(forests))
-    return QualityRules(forests, [calibrated_threshold(oddness, good) for oddness in odd])
+    counts = _count_levels(docs, labels, forests)
+    return QualityRules(forests, [calibrated_threshold(*counts[i]) for i in range(len(forests))])
+
+
+def _count_levels(docs: DataFrame, labels: DataFrame, forests: list[IsolationForest]) -> list[np.ndarray]:
+    """For each forest the levels of oddness, and how many labelled and how many bad documents have each.
+
+    A forest has no more levels than its trees have cuts, so few rows reach the
+    calling process. Only ids and levels are joined with the labels, not texts.
+    """
+
+    def build() -> Callable[[list[str]], Iterator[tuple]]:
+        def score(texts: list[str]) -> Iterator[tuple]:
+            found = list(map(rule_statistics, texts))
+            shares = np.array([row[5] for row in found]).reshape(-1, len(forests))
+            levels = np.column_stack([forest.score(shares[:, [i]]) for i, forest in enumerate(forests)])
+            return ((None if fails_base_rules(row[0], row[4]) else odd,) for row, odd in zip(found, levels.tolist()))
+
+        return score
+
+    known = labels.where("quality IN (0, 1)").select("doc_id", (1 - F.col("quality")).cast("long").alias("bad"))
+    scored = per_text(docs, build, "oddness array<double>").where("oddness IS NOT NULL").join(known, "doc_id")
+    levels = scored.select("bad", F.posexplode("oddness").alias("forest", "level")).groupBy("forest", "level")
+    counted = levels.agg(F.count("*").alias("rows"), F.sum("bad").alias("bad")).collect()
+    return [np.array([row[1:] for row in counted if row.forest == i]).reshape(-1, 3).T for i in range(len(forests))]
 
 
 def _statistics() -> Callable[[list[str]], Iterator[tuple]]:

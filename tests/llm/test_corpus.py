@@ -159,6 +159,8 @@ def test_quality_is_learned_from_labels(spark, empty):
     judged = _by_id(quality_rules.judge_documents(docs, rules))
     assert all(judged[i].kept == (i % 5 != 0) for i in range(300)) and judged[300].base_failed and judged[301].base_failed
     assert {row.doc_id for row in quality_rules.keep_good_documents(docs, rules).collect()} == {i for i in range(300) if i % 5}
+    small_sample = quality_rules.fit_quality_rules(docs, labels, max_rows=16)
+    assert {row.doc_id for row in quality_rules.keep_good_documents(docs, small_sample).collect()} == {i for i in range(300) if i % 5}
     unlabelled = quality_rules.fit_quality_rules(docs, labels.limit(0))
     assert quality_rules.judge_documents(docs, unlabelled).where("kept").count() == 300
     assert quality_rules.judge_documents(empty, rules).count() == 0
