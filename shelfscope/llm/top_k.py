@@ -77,8 +77,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     ``vectors`` has vec_id and embedding, whose numbers x count as floor(1024 x).
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id, and a query with fewer partners returns them all. Rows whose id or
-    vector is null, and vectors holding null or non-finite numbers, take no
-    part; vectors of different lengths are not compared; rows that share an id
+    vector is null, and vectors that are empty or hold null or non-finite
+    numbers, take no part; vectors of different lengths are not compared; rows that share an id
     count as one.
 
     Queries and candidates meet block by block: the query blocks are copied to
@@ -86,7 +86,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     """
     number = F.col("embedding").cast("array<double>")
     finite = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
+    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
     usable = usable.select(F.col("vec_id").cast("long"), number.alias("embedding"))
     groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     queries = _packed(usable.where(is_query), QUERY_BLOCK).select(

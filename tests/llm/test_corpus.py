@@ -261,7 +261,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     vectors = rng.normal(size=(300, 40)).round(2)
     vectors[50:80] = vectors[50]
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
-    odd = [(400, None), (None, rows[0][1]), (401, [None] * 40), (402, [float("nan")] * 40), (403, [1.0]), rows[7]]
+    odd = [(400, None), (None, rows[0][1]), (401, [None] * 40), (402, [float("nan")] * 40), (403, [1.0]), (404, []), (450, []), rows[7]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     whole = np.floor(1024 * vectors).astype(int)
     expected = set()
