@@ -14,10 +14,10 @@ import inspect
 import sys
 
 from .operators import approx, feed_reports, inventory, pricing, profiling, quality, sales, seasonal, trends
-from .plans import feed_jobs, pipelines, reports
+from .plans import feed_jobs, pipelines, reports, table_jobs
 from .session import build_session
 
-_MODULES = (reports, feed_jobs, pipelines)
+_MODULES = (reports, feed_jobs, pipelines, table_jobs)
 _HELPERS = {"raw_rows", "cleaned_rows", "new_run_folder", "read_table", "retail_inventory", "write_table", "write_tables"}
 
 
@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--job-dir", help="for feed jobs: keep output and progress here, and resume from it")
+    run.add_argument("--model-dir", help="for the units model: the folder that the model is stored in")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -68,9 +69,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in jobs:
         print(f"unknown report {args.name!r}; see 'python -m shelfscope list'", file=sys.stderr)
         return 2
-    options = {"job_dir": args.job_dir} if args.job_dir else {}
-    if options and "job_dir" not in inspect.signature(jobs[args.name]).parameters:
-        print(f"{args.name} keeps no progress, so it takes no --job-dir", file=sys.stderr)
+    options = {name: value for name, value in (("job_dir", args.job_dir), ("model_dir", args.model_dir)) if value}
+    parameters = inspect.signature(jobs[args.name]).parameters
+    needed = {name for name, parameter in parameters.items() if parameter.default is parameter.empty} - {"spark", "tables_dir"}
+    for name in sorted(options.keys() - parameters.keys() | needed - options.keys()):
+        problem = "needs" if name in needed else "takes no"
+        print(f"{args.name} {problem} --{name.replace('_', '-')}", file=sys.stderr)
         return 2
     result = jobs[args.name](build_session(), args.tables_dir, **options)
     if args.out:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.feed import ACCEPTED, REJECTED, feed_outcomes
+from ..sources.feed import ACCEPTED, REJECTED, feed_outcomes, without_trailing_cr
 
 
 def utc_date(ts: str) -> F.Column:
@@ -79,3 +79,20 @@ def redelivered_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("same_content"), F.lit(True)).alias("same_content"),
     )
 
+
+def feed_duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Per delivery, the data lines that repeat the line right before them, and how many of those the load accepts.
+
+    Headers and empty lines are no data lines, and a gap in the line numbers ends a run of repeats.
+    Only the repeats are parsed.
+    """
+    text = without_trailing_cr(F.col("line"))
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select("*", text.alias("text"))
+    file_order = Window.partitionBy("delivery_id").orderBy("line_no")
+    before = F.lag(F.struct("line_no", "text")).over(file_order)
+    repeats = data.withColumn("before", before).where(
+        (F.col("before.line_no") == F.col("line_no") - 1) & (F.col("before.text") == F.col("text"))
+    )
+    return feed_outcomes(repeats.select(*lines.columns)).groupBy("delivery_id").agg(
+        F.count("*").alias("repeated_lines"), F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_lines")
+    )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import fraction, month_label
+from ..schema import RETAIL_COLUMNS
 from .cleaning import WITH_CLEANED
 from .sales import PRODUCT
 
@@ -87,6 +88,33 @@ def inventory_turnover(clean: DataFrame) -> DataFrame:
     ).orderBy(F.col("inventory_month").asc_nulls_last())
 
 
+def stock_cover(raw: DataFrame, as_of: str = "2024-12-31", days: int = 365) -> DataFrame:
+    """Days that the latest stock of each store and product lasts at its mean daily sales.
+
+    Takes the raw rows, as cleaning drops zero stock; copies count once, and rows
+    after ``as_of`` or without date, store or product do not count. Sales are
+    those of the ``days`` days up to the stock's date. If several rows report that day's stock, the lowest counts.
+    Rows are dealt by store and product first, which serves all steps.
+    """
+    known = (F.col("sales_date") <= F.lit(as_of).cast("date")) & F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    rows = raw.where(known).select(*RETAIL_COLUMNS).repartition("store_id", "product_id").distinct()
+    dated = rows.select(
+        "store_id",
+        "product_id",
+        "sales_date",
+        "inventory",
+        "units_sold",
+        F.max(F.when(F.col("inventory") >= 0, F.col("sales_date"))).over(Window.partitionBy("store_id", "product_id")).alias("stock_date"),
+    ).where("stock_date IS NOT NULL")
+    on_day = (F.col("sales_date") == F.col("stock_date")) & (F.col("inventory") >= 0)
+    recent = (F.col("units_sold") >= 0) & F.date_diff("stock_date", "sales_date").between(0, days - 1)
+    sold = F.when(recent, F.col("units_sold"))
+    cover = dated.groupBy("store_id", "product_id", "stock_date").agg(
+        F.min(F.when(on_day, F.col("inventory"))).alias("stock"), fraction(F.sum(sold), F.count(sold)).alias("daily_units")
+    )
+    return cover.withColumn("days_of_cover", fraction(F.col("stock"), F.col("daily_units")))
+
+
 _MONTH = "strftime(sales_date, '%Y-%m')"
 
 OVERSTOCKED_PRODUCTS_SQL = WITH_CLEANED + f"""
@@ -143,3 +171,20 @@ JOIN opening o ON o.inventory_month = b.inventory_month AND o.category = b.categ
 JOIN closing e ON e.inventory_month = b.inventory_month AND e.category = b.category
 ORDER BY b.inventory_month
 """
+
+STOCK_COVER_SQL = """
+WITH known AS (
+  SELECT DISTINCT * FROM retail_inventory WHERE sales_date <= '2024-12-31' AND store_id IS NOT NULL AND product_id IS NOT NULL
+), dates AS (
+  SELECT store_id, product_id, max(sales_date) AS stock_date FROM known WHERE inventory >= 0 GROUP BY ALL
+), stock AS (
+  SELECT d.*, min(k.inventory) AS stock
+  FROM dates d JOIN known k USING (store_id, product_id) WHERE k.sales_date = d.stock_date AND k.inventory >= 0 GROUP BY ALL
+), sales AS (
+  SELECT d.store_id, d.product_id, avg(k.units_sold) AS daily_units
+  FROM dates d JOIN known k USING (store_id, product_id)
+  WHERE k.units_sold >= 0 AND k.sales_date > d.stock_date - 365 AND k.sales_date <= d.stock_date GROUP BY ALL
+)
+SELECT store_id, product_id, stock_date, stock, daily_units, stock / nullif(daily_units, 0) AS days_of_cover
+FROM stock LEFT JOIN sales USING (store_id, product_id)
+"""

@@ -11,6 +11,7 @@ from ..functions.columns import month_label
 from ..functions.quantiles import merge_rows
 from ..schema import NULL_AUDIT_ORDER, RETAIL_COLUMNS
 from .cleaning import cleaning_rules, passes_cleaning
+from .merging import KEY, has_key
 
 #: Copies of a repeated row that are listed from one array.
 COPIES_PER_CHUNK = 10_000
@@ -111,6 +112,25 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     return chunked.withColumn("_copy", copies).select(*RETAIL_COLUMNS, "dup_count")
 
 
+def conflicting_rows(raw: DataFrame) -> DataFrame:
+    """Days on which a store reported a product with different values, and the columns that disagree.
+
+    NULL is a value of its own; exact copies alone are no conflict. Rows are
+    dealt by date, store and product once, for the copies and the comparison.
+    """
+    others = [name for name in RETAIL_COLUMNS if name not in KEY]
+    versions = raw.where(has_key()).repartition(*KEY).groupBy(*RETAIL_COLUMNS).agg(F.count("*").alias("copies"))
+
+    def differs(name: str) -> Column:
+        some_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
+        return F.when((F.min(name) != F.max(name)) | some_null, F.lit(name))
+
+    compared = versions.groupBy(*KEY).agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("versions"), F.array_compact(F.array(*map(differs, others))).alias("differing_columns")
+    )
+    return compared.where(F.col("versions") > 1)
+
+
 def rule_count(raw: DataFrame, rule: Column) -> DataFrame:
     """One row: count, the number of rows for which ``rule`` is true."""
     return raw.agg(F.count_if(F.coalesce(rule, F.lit(False))).alias("count"))
@@ -313,3 +333,17 @@ SELECT strftime(sales_date, '%Y-%m') AS sales_month, store_id, count(*) AS rows,
     AND units_ordered > 0 AND units_sold > 0 AND discount BETWEEN 0 AND 100) AS cleaned_rows
 FROM retail_inventory GROUP BY 1, 2
 """
+
+
+def _conflicting_rows_sql() -> str:
+    others = [name for name in RETAIL_COLUMNS if name not in KEY]
+    named = ", ".join(f"CASE WHEN count(DISTINCT {name}) + max(CAST({name} IS NULL AS INTEGER)) > 1 THEN '{name}' END" for name in others)
+    return f"""
+SELECT sales_date, store_id, product_id, count(*) AS rows, count(DISTINCT row({', '.join(others)})) AS versions,
+  list_filter([{named}], lambda name: name IS NOT NULL) AS differing_columns
+FROM retail_inventory WHERE sales_date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY ALL HAVING versions > 1
+"""
+
+
+CONFLICTING_ROWS_SQL = _conflicting_rows_sql()

@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_label, whole_hundred_revenue, year_label
+from ..functions.columns import fraction, month_label, net_revenue, whole_hundred_revenue, year_label
+from ..functions.running import running_totals
+from ..session import new_run_folder
+from ..sources.tables import write_table
 from .cleaning import WITH_CLEANED
 
 PRODUCT = ["product_id", "category"]
@@ -97,6 +100,50 @@ def top_product_per_category_month(clean: DataFrame) -> DataFrame:
     )
 
 
+def sales_concentration(clean: DataFrame) -> DataFrame:
+    """Every product with its units, rank and share of all units, and the share of all that sell at least as well.
+
+    Products with equal units share a rank and a cumulative share. Ranks and
+    running sums are worked out over the distinct unit totals, in ranges, and joined back.
+    """
+    root = new_run_folder(clean.sparkSession, "sales_concentration")
+    products = write_table(clean.groupBy(*PRODUCT).agg(F.sum("units_sold").alias("units_sold")), f"{root}/products")
+    levels = products.groupBy(F.col("units_sold").alias("level")).agg(F.count("*").alias("products"), F.sum("units_sold").alias("units"))
+    levels = running_totals(write_table(levels, f"{root}/levels"), "level", ["products", "units"])
+    total = F.lit(products.agg(F.sum("units_sold")).first()[0]).cast("bigint")
+    ranked = products.join(levels, F.col("units_sold") == F.col("level"))
+    return ranked.select(
+        *PRODUCT,
+        "units_sold",
+        (F.col("products_so_far") - F.col("products") + 1).cast("int").alias("units_rank"),
+        fraction(F.col("units_sold"), total).alias("unit_share"),
+        fraction(F.col("units_so_far"), total).alias("cumulative_share"),
+    )
+
+
+CUBE_DIMENSIONS = ["sales_month", "region", "category"]
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Units, net revenue and stores for every combination of month, region and category, and all subtotals.
+
+    ``grouped_by`` names the dimensions that a row is grouped by, so a subtotal
+    is told from a group of NULL labels. Rows are first summed per store, which
+    leaves little to repeat for the eight groupings.
+    """
+    stores = clean.groupBy(month_label().alias("sales_month"), "region", "category", "store_id").agg(
+        F.sum("units_sold").alias("units_sold"), F.sum(net_revenue()).cast("decimal(38,4)").alias("net_revenue")
+    )
+    named = F.concat_ws(",", *(F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_DIMENSIONS))
+    cube = stores.cube(*CUBE_DIMENSIONS).agg(
+        named.alias("grouped_by"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
+        F.count_distinct("store_id").alias("stores"),
+    )
+    return cube.select("grouped_by", *CUBE_DIMENSIONS, "units_sold", "net_revenue", "stores")
+
+
 _MONTH = "strftime(sales_date, '%Y-%m')"
 _YEAR = "strftime(sales_date, '%Y')"
 
@@ -145,3 +192,22 @@ SELECT product_id, category, total_units_sold, product_rank FROM (
   FROM totals
 ) WHERE product_rank <= 10
 """
+
+SALES_CONCENTRATION_SQL = WITH_CLEANED + """
+, products AS (SELECT product_id, category, sum(units_sold) AS units FROM cleaned GROUP BY ALL)
+SELECT product_id, category, CAST(units AS BIGINT) AS units_sold, CAST(rank() OVER (ORDER BY units DESC) AS INTEGER) AS units_rank,
+  CAST(units AS DOUBLE) / sum(units) OVER () AS unit_share,
+  CAST(sum(units) OVER (ORDER BY units DESC) AS DOUBLE) / sum(units) OVER () AS cumulative_share
+FROM products
+"""
+
+SALES_CUBE_SQL = WITH_CLEANED + """
+, months AS (SELECT *, strftime(sales_date, '%Y-%m') AS sales_month FROM cleaned)
+SELECT array_to_string(list_filter([
+    CASE WHEN grouping(sales_month) = 0 THEN 'sales_month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END], lambda name: name IS NOT NULL), ',') AS grouped_by,
+  sales_month, region, category, CAST(sum(units_sold) AS BIGINT) AS units_sold,
+  CAST(sum(CAST(units_sold * price * (100 - discount) AS DECIMAL(38,2))) / 100 AS DECIMAL(38,4)) AS net_revenue,
+  count(DISTINCT store_id) AS stores
+FROM months GROUP BY CUBE (sales_month, region, category)
+"""

@@ -152,6 +152,31 @@ def product_month_scorecard(clean: DataFrame) -> DataFrame:
     )
 
 
+def revised_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months and categories whose units or net revenue differ between two states of the cleaned rows.
+
+    Both states are summed in one aggregation; a group that a state lacks counts as zero there.
+    """
+    states = before.withColumn("state", F.lit("before")).unionByName(after.withColumn("state", F.lit("after")))
+
+    def summed(state: str) -> list[Column]:
+        own = F.col("state") == state
+        revenue = F.sum(F.when(own, net_revenue()).otherwise(0)).cast("decimal(38,4)")
+        return [F.sum(F.when(own, F.col("units_sold")).otherwise(0)).alias(f"units_{state}"), revenue.alias(f"revenue_{state}")]
+
+    sums = states.groupBy(month_label().alias("sales_month"), "category").agg(*summed("before"), *summed("after"))
+    return sums.where("units_before != units_after OR revenue_before != revenue_after").select(
+        "sales_month",
+        "category",
+        "units_before",
+        "units_after",
+        (F.col("units_after") - F.col("units_before")).alias("units_change"),
+        "revenue_before",
+        "revenue_after",
+        (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(38,4)").alias("revenue_change"),
+    )
+
+
 _MONTH = "strftime(sales_date, '%Y-%m')"
 
 LOW_NET_REVENUE_PRODUCTS_SQL = WITH_CLEANED + f"""

@@ -9,15 +9,20 @@ cluster's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import feed_reports
+from ..operators.cleaning import passes_cleaning
+from ..operators.merging import has_key
 from ..session import new_run_folder
+from ..sources.feed import accepted_rows, feed_outcomes
 from ..sources.tables import read_table
 from ..streaming import totals as running
 from ..streaming.ingest import FeedTables, feed_line_stream, load_feed, quarantine, start_feed_ingest, typed_rows
+from .reports import TRAIN_PERIOD
 
 
-def _feed_source(tables_dir: str) -> str:
+def feed_source(tables_dir: str) -> str:
     """The stored feed as a stream source.
 
     The table may be one file or a folder of files. Spark streams from folders
@@ -28,7 +33,7 @@ def _feed_source(tables_dir: str) -> str:
 
 def _loaded(spark: SparkSession, tables_dir: str, job_dir: str | None) -> FeedTables:
     tables = FeedTables(job_dir or new_run_folder(spark, "feed_load"))
-    load_feed(spark, _feed_source(tables_dir), tables)
+    load_feed(spark, feed_source(tables_dir), tables)
     return tables
 
 
@@ -56,7 +61,7 @@ def _drain(query) -> None:
 def stream_inventory_feed(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Run the continuous ingest until the feed is drained, then return the typed rows."""
     tables = FeedTables(job_dir or new_run_folder(spark, "feed_stream"))
-    _drain(start_feed_ingest(feed_line_stream(spark, _feed_source(tables_dir)), tables, interval=DRAIN_INTERVAL))
+    _drain(start_feed_ingest(feed_line_stream(spark, feed_source(tables_dir)), tables, interval=DRAIN_INTERVAL))
     return typed_rows(spark, tables)
 
 
@@ -77,7 +82,7 @@ def stream_daily_store_units(
 ) -> DataFrame:
     """Maintain rows and units per day and store from the feed; return the current totals."""
     root = job_dir or new_run_folder(spark, "daily_store_units")
-    totals = running.daily_store_units(feed_line_stream(_state_session(spark, state_partitions), _feed_source(tables_dir)))
+    totals = running.daily_store_units(feed_line_stream(_state_session(spark, state_partitions), feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     return running.latest_totals(
         spark, f"{root}/changes", running.DAILY_STORE_KEYS, running.DAILY_STORE_VALUES, schema=totals.schema
@@ -89,7 +94,7 @@ def stream_top_product_per_month(
 ) -> DataFrame:
     """Maintain monthly product totals from the cleaned feed rows; return each month's best sellers."""
     root = job_dir or new_run_folder(spark, "monthly_product_units")
-    totals = running.monthly_product_units(feed_line_stream(_state_session(spark, state_partitions), _feed_source(tables_dir)))
+    totals = running.monthly_product_units(feed_line_stream(_state_session(spark, state_partitions), feed_source(tables_dir)))
     _drain(running.start_running_totals(totals, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
     current = running.latest_totals(
         spark, f"{root}/changes", running.MONTHLY_PRODUCT_KEYS, running.MONTHLY_PRODUCT_VALUES, schema=totals.schema
@@ -97,6 +102,35 @@ def stream_top_product_per_month(
     return running.top_product_per_month_from(current)
 
 
+def stream_stock_levels(
+    spark: SparkSession, tables_dir: str, job_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Maintain the latest stock of every store and product from the feed; return the current stock."""
+    root = job_dir or new_run_folder(spark, "stock_levels")
+    levels = running.stock_levels(feed_line_stream(_state_session(spark, state_partitions), feed_source(tables_dir)))
+    _drain(running.start_running_totals(levels, f"{root}/changes", f"{root}/_checkpoint", interval=DRAIN_INTERVAL))
+    return running.latest_totals(spark, f"{root}/changes", running.STOCK_KEYS, running.STOCK_VALUES, schema=levels.schema)
+
+
+def score_delivered_units(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Expected units of every delivered row after the training period, by the units model stored in ``model_dir``.
+
+    Takes the valid rows with date, store and product; nothing is trained.
+    """
+    from ..operators import model
+
+    rows = accepted_rows(feed_outcomes(read_table(spark, tables_dir, "feed_lines")))
+    valid = rows.where(passes_cleaning() & has_key() & (F.col("sales_date") > F.lit(TRAIN_PERIOD[1]).cast("date")))
+    scored = model.score_rows(model.UnitsModel.load(spark, model_dir), valid)
+    return scored.select(
+        "delivery_id", "line_no", "sales_date", "store_id", "product_id", F.col("units_sold").alias("actual_units"), "predicted_units"
+    )
+
+
+def feed_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.feed_duplicate_lines(read_table(spark, tables_dir, "feed_lines"))
+
+
 def feed_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.feed_delivery_reconciliation(
         read_table(spark, tables_dir, "feed_deliveries"), read_table(spark, tables_dir, "feed_lines")

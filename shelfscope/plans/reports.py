@@ -287,6 +287,26 @@ def competitor_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.competitor_price_gap(cleaned_rows(spark, tables_dir))
 
 
+# Concentration, subtotals, stock cover and conflicts
+
+
+def sales_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_concentration(cleaned_rows(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_cube(cleaned_rows(spark, tables_dir))
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stock_cover(raw_rows(spark, tables_dir))
+
+
+def conflicting_inventory_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store reported a product with different values, and the columns that disagree."""
+    return quality.conflicting_rows(raw_rows(spark, tables_dir))
+
+
 # Approximate profiles
 
 
@@ -308,11 +328,11 @@ TRAIN_PERIOD = ("2021-01-01", "2024-06-30")
 TEST_PERIOD = ("2024-07-01", "2024-12-31")
 
 
-def units_sold_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the first 42 months, store the model, and score the held-out half-year."""
+def units_sold_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on the first 42 months, store the model in ``model_dir``, a new folder, and score the held-out half-year."""
     from ..operators import model
 
     train, test = model.split_by_date(cleaned_rows(spark, tables_dir), *TRAIN_PERIOD, *TEST_PERIOD)
-    path = new_run_folder(spark, "units_sold_model") + "/model"
+    path = model_dir or new_run_folder(spark, "units_sold_model") + "/model"
     model.fit_units_model(train).save(path)
     return model.predict_units(model.UnitsModel.load(spark, path), test)

@@ -53,7 +53,7 @@ def _field_values(text: Column) -> Column:
     )
 
 
-def _parses(value: Column, data_type: T.DataType) -> Column:
+def parses(value: Column, data_type: T.DataType) -> Column:
     """True when a non-NULL field value is a valid literal of ``data_type``."""
     if isinstance(data_type, T.DateType):
         return value.rlike(DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
@@ -64,7 +64,8 @@ def _parses(value: Column, data_type: T.DataType) -> Column:
     return F.lit(True)
 
 
-def _typed(value: Column, data_type: T.DataType) -> Column:
+def typed(value: Column, data_type: T.DataType) -> Column:
+    """A field value that parses, as its type."""
     if isinstance(data_type, T.DateType):
         return F.try_to_date(value, "yyyy-MM-dd")
     if isinstance(data_type, T.StringType):
@@ -93,7 +94,7 @@ def feed_outcomes(lines: DataFrame, schema: T.StructType = RETAIL_SCHEMA) -> Dat
     )
     well_formed = F.col("_splits") & (F.size("_values") == width)
     values = [F.get("_values", i) for i in range(width)]
-    bad = [value.isNotNull() & ~_parses(value, field.dataType) for value, field in zip(values, schema.fields)]
+    bad = [value.isNotNull() & ~parses(value, field.dataType) for value, field in zip(values, schema.fields)]
     first_bad = F.coalesce(*[F.when(b, F.lit(field.name)) for b, field in zip(bad, schema.fields)])
     any_bad = reduce(lambda a, b: a | b, bad)
     accepted = well_formed & ~any_bad
@@ -102,7 +103,7 @@ def feed_outcomes(lines: DataFrame, schema: T.StructType = RETAIL_SCHEMA) -> Dat
         F.when(~well_formed, F.lit("malformed")).when(any_bad, F.lit("bad_value")).alias("reason"),
         F.when(well_formed, first_bad).alias("bad_column"),
         *[
-            F.when(accepted, _typed(value, field.dataType)).alias(field.name)
+            F.when(accepted, typed(value, field.dataType)).alias(field.name)
             for value, field in zip(values, schema.fields)
         ],
     )

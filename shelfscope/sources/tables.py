@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import RETAIL_COLUMNS, RETAIL_SCHEMA, TABLE_SCHEMAS
+from .feed import parses, typed
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,16 +36,28 @@ def retail_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_typed_table(
-    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = RETAIL_SCHEMA
+    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = RETAIL_SCHEMA, null_text: str = ""
 ) -> DataFrame:
     """Read a delimited or columnar extract with the declared 15-column schema.
 
-    CSV input must have a header and fails fast on a value that does not parse.
+    CSV files start with a header line naming the columns in order; quoted
+    fields may hold line breaks. A field that is just ``null_text`` is NULL. Text is kept exactly. A
+    field that does not fit its column's type, and a line with another number of fields, fail the job that reads it.
     """
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.options(header=True, mode="FAILFAST", enforceSchema=False).csv(path)
-    return reader.format(fmt).load(path)
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema.fields])
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "escape": '"', "nullValue": null_text}
+    fields = spark.read.schema(texts).options(**options, emptyValue="").csv(path)
+    return fields.select(*(_checked(field) for field in schema.fields))
+
+
+def _checked(field: T.StructField) -> Column:
+    """A text field as its declared type, or an error that names the column and the value."""
+    value = F.col(field.name)
+    wrong = F.concat(F.lit(f"{field.name} does not hold a {field.dataType.simpleString()}: "), value)
+    checked = F.when(value.isNull() | parses(value, field.dataType), typed(value, field.dataType))
+    return checked.otherwise(F.raise_error(wrong).cast(field.dataType)).alias(field.name)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

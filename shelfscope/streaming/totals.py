@@ -141,3 +141,25 @@ MONTHLY_PRODUCT_VALUES = ["total_monthly_sales"]
 def top_product_per_month_from(totals: DataFrame) -> DataFrame:
     """Best-selling products of each month, ties kept, from current monthly totals."""
     return top_ties(totals, ["sales_month"], "total_monthly_sales").orderBy(F.col("sales_month").asc_nulls_last())
+
+
+def stock_levels(lines: DataFrame) -> DataFrame:
+    """Streaming stock of each store and product, from its latest day; of several rows of a day, the last delivered.
+
+    The state holds one row for each store and product. The order of arrival does not matter.
+    """
+    rows = feed_outcomes(lines).where(
+        "sales_date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND inventory IS NOT NULL"
+    )
+    latest = F.max(F.struct("sales_date", "received_at", "delivery_id", "line_no", "inventory"))
+    return rows.groupBy("store_id", "product_id").agg(latest.alias("latest")).select(
+        "store_id",
+        "product_id",
+        F.col("latest.sales_date").alias("stock_date"),
+        F.col("latest.inventory").alias("stock"),
+        F.col("latest.received_at").alias("received_at"),
+    )
+
+
+STOCK_KEYS = ["store_id", "product_id"]
+STOCK_VALUES = ["stock_date", "stock", "received_at"]

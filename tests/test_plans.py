@@ -74,3 +74,15 @@ def test_copies_are_found_in_one_shuffle_without_a_join(spark, stored, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_no_window_gathers_the_whole_table(spark, stored):
+    for name in ("sales_concentration", "stock_cover"):
+        plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "Exchange SinglePartition" not in plan
+
+
+def test_one_shuffle_serves_copies_and_stock_cover(spark, stored):
+    for name in ("stock_cover", "conflicting_inventory_rows"):
+        plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

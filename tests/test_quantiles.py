@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfscope.functions.running import running_totals
 from shelfscope.functions.quantiles import exact_quantiles
 from shelfscope.plans import reports
 from shelfscope.schema import NUMERIC_COLUMNS
@@ -63,3 +64,12 @@ def test_agrees_with_percentiles_of_the_stored_rows(spark, sf001):
     assert len(got) == len(NUMERIC_COLUMNS) * len(fractions)
     for (column, fraction), value in got.items():
         assert value == pytest.approx(expected[column][fractions.index(fraction)], rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 50])
+def test_running_totals_do_not_depend_on_the_ranges(spark, ranges):
+    rows = {level * 7 % 101: level for level in range(1, 60)}
+    frame = spark.createDataFrame(list(rows.items()), "level long, n long").repartition(3)
+    found = {row.level: row.n_so_far for row in running_totals(frame, "level", ["n"], ranges).collect()}
+    assert found == {level: sum(n for other, n in rows.items() if other >= level) for level in rows}
+    assert running_totals(frame.limit(0), "level", ["n"], ranges).count() == 0
