@@ -41,7 +41,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents; ``part`` and ``row`` keep the place that each had in the mixed files."""
     part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
     placed = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.row_index").alias("row"))
-    return bpe.encode_texts(placed, tokenizer_file(), keep=("part", "row"))
+    block = F.col("part").cast("long") * 2**20 + F.shiftright("row", bpe.BLOCK_BITS)
+    return bpe.encode_texts(placed, tokenizer_file(), fields="ids array<int>", keep=("part", "row"), block=block)
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """Encode documents through a table of their distinct words, and decode the ids again.
 
-Documents are grouped into blocks of consecutive ids. Each block lists its
+Documents are grouped into blocks, by id or by where they are stored. Each block lists its
 distinct words, dealt by hash; all listings of a word meet in one task, which
 encodes it once; the ids go back to the blocks, where every position of a document looks
 its word up. Only distinct words per block are shuffled, never one row per
@@ -19,7 +19,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,12 +28,14 @@ from shelfscope.llm.word_units import WordUnits, word_units
 
 #: A block holds the documents whose ids agree in all but so many low bits.
 BLOCK_BITS = 12
+#: Encoded words that a task remembers; beyond them the memory starts anew.
+REMEMBERED_WORDS = 300_000
 
 
-def _blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The block, the text, doc_id and the columns to keep; rows without an id are spread by their text."""
+def _blocks(docs: DataFrame, keep: Sequence[str], block: Column | None) -> DataFrame:
+    """The block, the text, doc_id and the columns to keep; rows without a block or an id are spread by their text."""
     number = F.col("doc_id").cast("long")
-    block = F.coalesce(F.shiftright(number, BLOCK_BITS), F.xxhash64("text"))
+    block = F.coalesce(F.shiftright(number, BLOCK_BITS) if block is None else block.cast("long"), F.xxhash64("text"))
     text = F.coalesce("text", F.lit(""))
     return docs.select(block.alias("block"), text.alias("text"), number.alias("doc_id"), *keep)
 
@@ -75,24 +77,33 @@ def _dealt_words(units: WordUnits, texts: Iterable[str], tasks: int) -> dict[int
     return lists
 
 
+def _id_lists(ids: Sequence[bytes]) -> pa.Array:
+    """Token ids, given as their bytes, as one array of lists."""
+    ends = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_texts(
     docs: DataFrame,
     tokenizer_file: str,
     summarize: Callable[[bytes, str], tuple] | None = None,
     fields: str = "",
     keep: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """The token ids of every document, and the text they decode to.
 
     Returns doc_id, the columns named in ``keep``, ids (array of int) and decoded (string), one row per row of
-    ``docs``; a null or empty text gives no ids and an empty string. With
+    ``docs``; a null or empty text gives no ids and an empty string. With the ``fields``
+    "ids array<int>" nothing is decoded. ``block`` numbers the blocks, some thousand documents each; without
+    it they go by doc_id. Documents that are stored together should share a block. With
     ``summarize``, each document's ids (as little-endian unsigned 32-bit
     integers) and decoded text are turned into the columns ``fields`` on the
     spot instead. ``tokenizer_file`` is the JSON file of a byte-level BPE
     tokenizer, read by the calling process only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    source = _blocks(docs, keep)
+    source = _blocks(docs, keep, block)
     fields = fields or "ids array<int>, decoded string"
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,6 +121,8 @@ def encode_texts(
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for (block, task), parts in groupby(rows, key=lambda row: (row[1], row[0])):
             words = sorted({word for part in parts for word in _unpacked(part[2])["word"].to_pylist()})
+            if len(ids_of) > REMEMBERED_WORDS:
+                ids_of.clear()
             new = [word for word in words if word not in ids_of]
             ids_of.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, units.encode(new)))
             packed = _packed(ids=pa.array(map(ids_of.get, words), pa.binary()))
@@ -129,17 +142,20 @@ def encode_texts(
         ids_of: dict[str, bytes] = {}
         for task, packed in zip(ids_of_block["task"].to_pylist(), ids_of_block["ids"]):
             ids_of.update(zip(lists[task], _unpacked(packed.as_py())["ids"].to_pylist(), strict=True))
-        kept, results = [], []
+
+        def text_of(ids: bytes) -> str:
+            return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+        done = []
         for rows in tables:
-            kept.append(rows.select(["doc_id", *keep]))
-            for text in rows["text"].to_pylist():
-                ids = b"".join(map(ids_of.__getitem__, units.split(text)))
-                numbers = np.frombuffer(ids, "<u4").tolist()
-                decoded = b"".join(map(pieces.__getitem__, numbers)).decode("utf-8", "replace")
-                results.append(summarize(ids, decoded) if summarize else (numbers, decoded))
-        rows = pa.concat_tables(kept)
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*results), arrow.types[len(keep) + 1 :])]
-        return pa.Table.from_arrays([*rows.columns, *columns], names=arrow.names)
+            ids = [b"".join(map(ids_of.__getitem__, units.split(text))) for text in rows["text"].to_pylist()]
+            if summarize:
+                results = zip(*(summarize(one, text_of(one)) for one in ids))
+                made = [pa.array(column, kind) for column, kind in zip(results, arrow.types[len(keep) + 1 :])]
+            else:
+                made = [_id_lists(ids), *([pa.array(map(text_of, ids), pa.string())] if len(arrow) > len(keep) + 2 else [])]
+            done.append(pa.Table.from_arrays([*rows.select(["doc_id", *keep]).columns, *made], schema=arrow))
+        return pa.concat_tables(done)
 
     schema = StructType([*source.schema.fields[2:], *StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.storage import stored
+from shelfscope.llm.texts import unused_name
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 64 * 1024
@@ -128,9 +129,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], block_bytes: int
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents themselves, sorted into the mix, with all their columns.
 
-    Rows that share an id stay together; those without one come last.
+    The documents are numbered and written first, so rows with a missing or a repeated id have places of their own.
     """
-    places = mix_sources(docs, weights, block_bytes).where("doc_id IS NOT NULL")
-    first = places.groupBy("doc_id").agg(F.min(F.struct("slot", "source", "place")).alias("mixed_place"))
-    mixed = docs.join(first.withColumnRenamed("doc_id", "mixed_id"), F.col("doc_id") == F.col("mixed_id"), "left")
-    return mixed.orderBy(F.col("mixed_place").asc_nulls_last()).select(docs.columns)
+    row = unused_name(docs.columns, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    placed = mix_sources(numbered.select(F.col(row).alias("doc_id"), "source", "text"), weights, block_bytes)
+    place = unused_name([*docs.columns, row], "place")
+    placed = placed.select(F.col("doc_id").alias(row), F.struct("slot", "source", "place").alias(place))
+    return numbered.join(placed, row).orderBy(place).select(docs.columns)

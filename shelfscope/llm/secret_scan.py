@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.texts import unused_name
+
 #: Characters of the text before and after a candidate that are looked at.
 NEIGHBOURS = 40
 MARK = "\u0001"
@@ -186,18 +188,20 @@ def mask_secrets(docs: DataFrame, secret_filter: PipelineModel, threshold: float
     with their findings, by a digest of id and text, so that missing and
     repeated ids do no harm. A secret that is repeated in its document without
     a secret word beside it is replaced there too, unless it is an ordinary
-    word, a number or shorter than six characters.
+    word, a number or shorter than six characters. Null and empty texts stay as they are.
     """
     suspect = _has_candidates()
     digest = F.sha2(F.concat_ws(MARK, F.col("doc_id").cast("string"), "text"), 256)
     found = scan_secrets(docs.select(digest.alias("doc_id"), "text"), secret_filter, threshold)
     place = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    listed = found.groupBy(F.col("doc_id").alias("found_digest")).agg(
-        F.sort_array(F.collect_set(place)).alias("found_places"), F.sort_array(F.collect_set("secret"), False).alias("found_secrets")
+    listed = found.groupBy(F.col("doc_id").alias("digest")).agg(
+        F.sort_array(F.collect_set(place)).alias("places"), F.sort_array(F.collect_set("secret"), False).alias("secrets")
     )
-    masked = F.aggregate("found_secrets", _without_places(F.col("text"), F.col("found_places")), _without_repeats)
-    joined = docs.where(suspect).join(listed, digest == F.col("found_digest"), "left")
-    joined = joined.withColumn("text", F.when(F.col("found_digest").isNull(), F.col("text")).otherwise(masked))
+    name = unused_name(docs.columns, "found")
+    listed = listed.select(F.struct("digest", "places", "secrets").alias(name))
+    masked = F.aggregate(F.col(name)["secrets"], _without_places(F.col("text"), F.col(name)["places"]), _without_repeats)
+    joined = docs.where(suspect).join(listed, digest == F.col(name)["digest"], "left")
+    joined = joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(masked))
     return docs.where(~suspect).unionByName(joined.select(docs.columns))
 
 

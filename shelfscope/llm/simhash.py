@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.storage import stored
-from shelfscope.llm.texts import per_text
+from shelfscope.llm.texts import per_text, unused_name
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -106,26 +106,43 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     a group, but do not name one unless all its ids are null.
     """
 
+    prints = stored(_fingerprints(docs, "fingerprint", ["doc_id"], shingle_words), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    groups = _groups(distinct, max_bits).select("fingerprint", F.col("first").alias("component_id"))
+    return prints.join(groups, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _fingerprints(docs: DataFrame, name: str, keep: Sequence[str], shingle_words: int) -> DataFrame:
     def build() -> Callable[[list[str]], Iterator[tuple]]:
         return lambda texts: ((fingerprint(text, shingle_words),) for text in texts)
 
-    prints = stored(per_text(docs, build, "fingerprint long"), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    return per_text(docs, build, f"`{name}` long", keep)
+
+
+def _groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with the smallest ``first`` of its group."""
+    distinct = stored(distinct, "distinct_fingerprints")
     roots = connected_components(near_links(distinct, max_bits))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
+    named = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return rooted.drop("first").join(named, "root").select("fingerprint", "first")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that have a near copy with a smaller id, with all columns.
+    """One document of each group of near copies, with all its columns: that with the smallest id.
 
-    Rows with a null doc_id stay, as do all rows that share an id.
+    Of rows that share this id one stays, and a row without an id stays only if its group has no ids. The
+    documents are numbered and written with their fingerprints first, which tells all rows apart.
     """
-    groups = near_copies(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    row = unused_name(docs.columns, "row")
+    mark = unused_name([*docs.columns, row], "fingerprint")
+    numbered = _fingerprints(docs.withColumn(row, F.monotonically_increasing_id()), mark, [*docs.columns, row], shingle_words)
+    numbered = stored(numbered, "fingerprinted_documents")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))).alias("first")
+    groups = _groups(numbered.groupBy(F.col(mark).alias("fingerprint")).agg(first), max_bits)
+    chosen = groups.select(F.col("first.row").alias(row)).distinct()
+    return numbered.join(chosen, row, "left_semi").select(docs.columns)

@@ -10,6 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def unused_name(columns: Sequence[str], name: str) -> str:
+    """``name``, with underscores added while one of the columns has it, in whatever case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def per_text(
     docs: DataFrame,
     build: Callable[[], Callable[[list[str]], Iterable[tuple]]],
