@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from shelfscope.llm.texts import per_text
 from shelfscope.llm.word_units import WordUnits, word_units
 
-#: Merged words that a task remembers; beyond them the memory starts anew.
+#: Merged pre-tokens that a task remembers; beyond them the memory starts anew.
 REMEMBERED_WORDS = 500_000
+#: Characters of text that are cut into pre-tokens at once.
+TEXT_AT_ONCE = 1 << 20
 
 
 def whole_tokens(units: WordUnits) -> list[str]:
@@ -28,19 +31,31 @@ def whole_tokens(units: WordUnits) -> list[str]:
 
 
 class _Counts(dict):
-    """Tokens by unit: 1 for whole tokens, else merged on first sight."""
+    """Tokens by pre-token: 1 for whole tokens, else merged on first sight."""
 
     def __init__(self, units: WordUnits, whole: list[str]) -> None:
         self.units, self.whole = units, dict.fromkeys(whole, 1)
         super().__init__(self.whole)
 
-    def learn(self, found: list[str]) -> None:
-        unknown = [unit for unit in set(found) if unit not in self]
+    def learn(self, found: set[str]) -> None:
+        unknown = [unit for unit in found if unit not in self]
         if len(self) + len(unknown) > REMEMBERED_WORDS and len(self) > len(self.whole):
             self.clear()
             self.update(self.whole)
-            unknown = [unit for unit in set(found) if unit not in self]
-        self.update(zip(unknown, map(len, self.units.encode(unknown))))
+            unknown = [unit for unit in found if unit not in self]
+        self.update(self.units.count(unknown))
+
+
+def _parts(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in turn, as many at once as make up ``TEXT_AT_ONCE``."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= TEXT_AT_ONCE:
+            yield part
+            part, size = [], 0
+    yield part
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -62,10 +77,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
         counts = _Counts(units, whole)
 
         def measure(texts: list[str]) -> Iterator[tuple]:
-            for text in texts:
-                found = units.split(text)
-                counts.learn(found)
-                yield len(text.encode()), sum(map(counts.__getitem__, found))
+            for part in _parts(texts):
+                cut = [units.pre_tokens(text) for text in part]
+                counts.learn(set(chain.from_iterable(cut)))
+                for text, found in zip(part, cut):
+                    yield len(text.encode()), sum(map(counts.__getitem__, found))
 
         return measure
 
