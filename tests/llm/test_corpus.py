@@ -8,10 +8,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -270,3 +272,45 @@ def test_nearest_vectors_equal_brute_force(spark):
         expected |= {(query, rank + 1, i, int(whole[i] @ whole[query])) for rank, i in enumerate(order)}
     found = top_k.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
     assert {tuple(row) for row in found} == expected and len(found) == len(expected)
+
+
+def test_fingerprints_equal_those_made_bit_by_bit(texts):
+    """The fingerprint as its definition reads: a bit is one if it is set in over half of the hashes."""
+    for text in texts:
+        words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > len(hashes))
+        assert simhash.fingerprint(text or "") & (2**64 - 1) == expected
+
+
+def test_digests_with_the_default_windows(spark):
+    """400 bytes and 20 words: one less is not enough, and matches never cross documents."""
+    rng = random.Random(9)
+    passage, near = _words(rng, 90).encode()[:400].decode("utf-8", "ignore"), _words(rng, 19)
+    passage = (passage + "x" * 9)[: 400 - len(passage.encode()) + len(passage)]
+    texts = [f"a {passage} b", f"{near} c\n {passage}", f"{near} d {passage[:-1]}", "<|endoftext|> é", None, passage + passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    data = [(text or "").encode() for text in texts]
+    starts = Counter(one[i : i + 400] for one in data for i in range(len(one) - 399))
+    cut, passages = _by_id(suffix_dedup.repeated_bytes_digest(docs)), _by_id(recompression.repeated_passages_digest(docs))
+    encoded, counted, plain = _by_id(bpe.encoding_digests(docs, TOKENIZER)), _by_id(token_counts.count_tokens(docs, TOKENIZER, 3)), Tokenizer.from_file(TOKENIZER)
+    seen = set()
+    for i, one in enumerate(data):
+        gone = np.zeros(len(one) + 1, bool)
+        for at in range(len(one) - 399):
+            gone[at : at + 400] |= starts[one[at : at + 400]] > 1
+        kept = bytes(byte for byte, lost in zip(one, gone) if not lost)
+        spans = int((gone[1:] < gone[:-1]).sum())
+        assert tuple(cut[i])[1:5] == (len(one), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+        words = one.split()
+        lost = np.zeros(len(words), bool)
+        for at in range(len(words) - 19):
+            lost[at : at + 20] |= tuple(words[at : at + 20]) in seen
+            seen.add(tuple(words[at : at + 20]))
+        kept = b" ".join(word for word, out in zip(words, lost) if not out)
+        assert tuple(passages[i])[1:4] == (len(words), int(lost.sum()), hashlib.sha256(kept).hexdigest())
+        ids = plain.encode(texts[i] or "", add_special_tokens=False).ids
+        assert tuple(encoded[i])[1:4] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(one).hexdigest())
+        assert counted[i].over_limit == (len(ids) > 3)
+    assert cut[0].n_removed >= 400 and passages[1].n_removed > 0
