@@ -96,3 +96,23 @@ def feed_duplicate_lines(lines: DataFrame) -> DataFrame:
     return feed_outcomes(repeats.select(*lines.columns)).groupBy("delivery_id").agg(
         F.count("*").alias("repeated_lines"), F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_lines")
     )
+
+
+def feed_missing_days(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Runs of days for which a store sent no file, with the rows of those days that came in with other files.
+
+    A store's days run from its first business date to the last one of any
+    store, so that a store that stopped sending shows up. Only that last date reaches the calling process.
+    """
+    last = deliveries.agg(F.max("business_date")).first()[0]
+    sent = deliveries.where("store_id IS NOT NULL AND business_date IS NOT NULL").select("store_id", "business_date").distinct()
+    following = F.lead("business_date").over(Window.partitionBy("store_id").orderBy("business_date"))
+    until = F.coalesce(following, F.date_add(F.lit(last).cast("date"), 1))
+    runs = sent.select("store_id", F.date_add("business_date", 1).alias("first_day"), F.date_sub(until, 1).alias("last_day"))
+    runs = runs.where("first_day <= last_day")
+    accepted = feed_outcomes(lines).where((F.col("outcome") == ACCEPTED) & F.col("sales_date").isNotNull())
+    days = accepted.groupBy(F.col("store_id").alias("row_store"), "sales_date").agg(F.count("*").alias("rows"))
+    within = (F.col("store_id") == F.col("row_store")) & F.col("sales_date").between(F.col("first_day"), F.col("last_day"))
+    return runs.join(days, within, "left").groupBy("store_id", "first_day", "last_day").agg(
+        (F.date_diff("last_day", "first_day") + 1).alias("days"), F.coalesce(F.sum("rows"), F.lit(0)).alias("late_rows")
+    )

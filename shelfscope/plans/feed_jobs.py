@@ -131,6 +131,12 @@ def feed_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.feed_duplicate_lines(read_table(spark, tables_dir, "feed_lines"))
 
 
+def feed_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.feed_missing_days(
+        read_table(spark, tables_dir, "feed_deliveries"), read_table(spark, tables_dir, "feed_lines")
+    )
+
+
 def feed_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.feed_delivery_reconciliation(
         read_table(spark, tables_dir, "feed_deliveries"), read_table(spark, tables_dir, "feed_lines")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shelfscope.operators import cleaning, inventory, profiling, quality, sales, seasonal, trends
-from shelfscope.schema import RETAIL_SCHEMA
+from shelfscope.schema import COLUMN_CATALOG_SCHEMA, RETAIL_COLUMNS, RETAIL_SCHEMA
 
 # A made-up twelve-row extract, built for these tests: rows 1-7 pass cleaning,
 # rows 4 and 5 are copies, and rows 8-12 each break one rule.
@@ -259,3 +259,14 @@ def test_odd_season_labels_sort_after_autumn(spark):
     order = [r.seasonality for r in seasonal.seasonal_sales(clean).collect()]
     assert order == ["Spring", "Autumn", "winter", "Monsoon", None]
     assert seasonal.summer_vs_winter(clean).count() == 0
+
+
+def test_schema_audit_lists_declared_columns_with_their_nulls(spark):
+    """A made-up catalog of two tables, and two rows with known gaps."""
+    catalog = [("retail_inventory", name, at, "text", "YES", None, None) for at, name in ((3, "region"), (1, "sales_date"), (2, "price"))]
+    catalog.append(("feed_lines", "line", 1, "text", "NO", None, None))
+    declared = spark.createDataFrame(catalog, COLUMN_CATALOG_SCHEMA)
+    empty = dict.fromkeys(RETAIL_COLUMNS)
+    rows = spark.createDataFrame([tuple(empty.values()), tuple((empty | {"region": "North", "price": Decimal(1)}).values()), tuple((empty | {"region": ""}).values())], RETAIL_SCHEMA)
+    found = sorted(tuple(row) for row in quality.schema_audit(declared, rows).collect())
+    assert found == [(1, "sales_date", "text", "YES", 3), (2, "price", "text", "YES", 2), (3, "region", "text", "YES", 1)]

@@ -5,6 +5,7 @@ Expected rows are worked out in plain Python from the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import unicodedata
@@ -210,3 +211,23 @@ def test_a_gap_and_a_header_are_no_repeat(spark):
     from shelfscope.operators.feed_reports import feed_duplicate_lines
 
     assert [tuple(row) for row in feed_duplicate_lines(frame).collect()] == [(1, 2, 0)]
+
+
+def test_missing_days_are_found_day_by_day(spark, tables):
+    sent = defaultdict(set)
+    for row in read_table(spark, tables, "feed_deliveries").collect():
+        sent[row.store_id].add(row.business_date)
+    rows = Counter((row.store_id, row.sales_date) for row in _accepted(spark, tables))
+    last, day, expected = max(map(max, sent.values())), dt.timedelta(1), set()
+    for store, days in sent.items():
+        today, run = min(days), []
+        while today <= last + day:
+            if today in days or today > last:
+                if run:
+                    expected.add((store, run[0], run[-1], len(run), sum(rows[store, one] for one in run)))
+                run = []
+            else:
+                run.append(today)
+            today += day
+    found = [tuple(row) for row in feed_jobs.feed_missing_days(spark, tables).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 0
