@@ -41,9 +41,9 @@ def without_trailing_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _field_values(text: Column) -> Column:
+def _field_values(text: Column, separator: str = ",", pattern: str = COMMA_AND_FIELD_PATTERN) -> Column:
     """The field values of a well-formed line, unquoted, with empty fields as NULL."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(COMMA_AND_FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(pattern), 1)
     return F.transform(
         fields,
         lambda f: F.nullif(
@@ -53,6 +53,15 @@ def _field_values(text: Column) -> Column:
     )
 
 
+def csv_fields(text: Column, separator: str) -> Column:
+    """The field values of a line by any one-character separator; NULL if a quote is left open or out of place."""
+    if separator == ",":
+        return F.when(text.rlike(LINE_PATTERN), _field_values(text))
+    field = FIELD_PATTERN.replace(",", separator)
+    line = LINE_PATTERN.replace(FIELD_PATTERN, "FIELD").replace(",", separator).replace("FIELD", field)
+    return F.when(text.rlike(line), _field_values(text, separator, rf"{separator}({field})"))
+
+
 def parses(value: Column, data_type: T.DataType) -> Column:
     """True when a non-NULL field value is a valid literal of ``data_type``."""
     if isinstance(data_type, T.DateType):

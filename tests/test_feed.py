@@ -17,7 +17,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfscope.operators import feed_reports
-from shelfscope.plans import feed_jobs
+from shelfscope.operators.recovery import recover_lines
+from shelfscope.plans import feed_jobs, table_jobs
 from shelfscope.schema import RETAIL_SCHEMA
 from shelfscope.sources.feed import accepted_rows, feed_outcomes, rejected_lines
 from shelfscope.sources.tables import read_table
@@ -385,3 +386,48 @@ def test_very_long_lines_are_parsed(spark):
     lines = spark.createDataFrame(rows, "delivery_id long, line_no int, received_at timestamp, line string")
     found = {row.line_no: (row.outcome, row.reason) for row in feed_outcomes(lines).collect()}
     assert found == {2: ("accepted", None), 3: ("rejected", "malformed")}
+
+
+def _recovered(text: str):
+    """Values and repairs of a rejected line, or None, by trying each allowance in plain Python."""
+    text = text.removesuffix("\r")
+    swapped = text.translate(str.maketrans(",;", ";,"))
+    for fields, repairs in ((split_csv(text), []), (split_csv(swapped), ["separator"])):
+        if fields is None or len(fields) != 15:
+            continue
+        if repairs:
+            fields = [field.translate(str.maketrans(",;", ";,")) for field in fields]
+        values, dates, missing = [field or None for field in fields], False, False
+        for at, field in enumerate(RETAIL_SCHEMA.fields):
+            if field.dataType.typeName() != "string" and values[at] == "N/A":
+                values[at], missing = None, True
+        found = re.fullmatch(r"([0-9]{2})/([0-9]{2})/([0-9]{4})", values[0] or "")
+        if found:
+            values[0], dates = "-".join(reversed(found.groups())), True
+        repairs = [*repairs, *["date"] * dates, *["missing"] * missing]
+        if repairs and all(parses(value, field.dataType.typeName()) for value, field in zip(values, RETAIL_SCHEMA.fields)):
+            return [None if value is None else Decimal(value) if field.dataType.typeName() in ("integer", "decimal") else value for value, field in zip(values, RETAIL_SCHEMA.fields)], repairs
+        return None
+    return None
+
+
+def test_lines_with_a_plain_meaning_are_recovered_once(spark, feed_dir):
+    job_dir = tempfile.mkdtemp(prefix="recovered-")
+    rows = table_jobs.recover_rejected_lines(spark, feed_dir, job_dir).collect()
+    outcomes = expected_outcomes(read_table(spark, feed_dir, "feed_lines").collect())
+    lines = {(line.delivery_id, line.line_no): line.line for line in read_table(spark, feed_dir, "feed_lines").collect()}
+    expected = {key: _recovered(lines[key]) for key, outcome in outcomes.items() if outcome[0] == "rejected"}
+    expected = {key: found for key, found in expected.items() if found}
+    found = {(row.delivery_id, row.line_no): ([str(row[2]) if row[2] else None, *row[3:17]], row.repairs) for row in rows}
+    assert found == expected and len(rows) == len(expected) > 0
+    assert table_jobs.recover_rejected_lines(spark, feed_dir, job_dir).count() == len(rows)
+
+
+def test_nothing_is_guessed_about_a_rejected_line(spark):
+    """Made-up lines: all three repairs at once with separators inside quotes, then lines that stay rejected."""
+    good = '05/02/2022;"S;1";P1;Toys, Games;N/A;1;2;3;N/A;2.00;0;Sunny;0;2.10;Winter'
+    bad = [good.replace("05/02", "31/02"), good + ";", good.replace("Winter", '"Winter'), good.replace(";1;", ";n/a;"), good.replace(";1;", ";1.5;")]
+    lines = spark.createDataFrame([(1, i, line) for i, line in enumerate([good, *bad])], "delivery_id long, line_no int, line string")
+    (row,) = recover_lines(lines).collect()
+    assert tuple(row)[1:9] == (0, dt.date(2022, 2, 5), "S;1", "P1", "Toys, Games", "N/A", 1, 2)
+    assert row.demand_forecast is None and row.repairs == ["separator", "date", "missing"]
