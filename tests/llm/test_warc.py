@@ -40,9 +40,9 @@ def test_no_pages_make_no_archive(spark):
     assert archives.count() == warc.read_archives(archives).count() == 0
 
 
-def _member(block: bytes, digest: str, end: bytes = b"\r\n\r\n", **fields) -> bytes:
+def _member(block: bytes, digest: str) -> bytes:
     head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n"
-    return gzip.compress(head.encode() + block + end)
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
 
 def test_damaged_records_are_told_from_intact_ones():
