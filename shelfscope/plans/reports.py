@@ -7,9 +7,11 @@ Parquet scan, so each report reads only the columns and row groups it needs.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, cleaning, inventory, pricing, profiling, quality, sales, seasonal, trends
+from ..operators import approx, cleaning, correlations, forecasting, inventory, pricing, profiling, quality, sales, seasonal, trends
 from ..session import new_run_folder
 from ..sources.tables import read_table, retail_inventory, write_table
 
@@ -307,6 +309,11 @@ def conflicting_inventory_rows(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.conflicting_rows(raw_rows(spark, tables_dir))
 
 
+def numeric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson and rank correlation of every pair of numeric columns."""
+    return correlations.numeric_correlations(cleaned_rows(spark, tables_dir))
+
+
 # Approximate profiles
 
 
@@ -336,3 +343,9 @@ def units_sold_model(spark: SparkSession, tables_dir: str, model_dir: str | None
     path = model_dir or new_run_folder(spark, "units_sold_model") + "/model"
     model.fit_units_model(train).save(path)
     return model.predict_units(model.UnitsModel.load(spark, path), test)
+
+
+def forecast_product_units(spark: SparkSession, tables_dir: str, history_end: str = TRAIN_PERIOD[1]) -> DataFrame:
+    """Forecast each product's units in the six months after ``history_end``, the last day of a month."""
+    start, end = datetime.date.fromisoformat(TRAIN_PERIOD[0]), datetime.date.fromisoformat(history_end)
+    return forecasting.forecast_product_units(cleaned_rows(spark, tables_dir), start, end)
