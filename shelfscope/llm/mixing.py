@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import heapq
 import math
-from array import array
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.storage import stored
 from shelfscope.llm.texts import unused_name
+from shelfscope.session import new_run_folder
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 64 * 1024
@@ -22,12 +22,12 @@ BLOCK_BYTES = 64 * 1024
 GROUP_ROWS = 50_000
 #: Slots from here on belong to sources without a weight.
 LAST_SLOT = 2**62
-#: Blocks of one source in a row of the schedule.
-SCHEDULE_BLOCKS = 4096
+#: Slots of the schedule that are worked out before they are written.
+SCHEDULE_SLOTS = 1_000_000
 
 
-def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array]:
-    """The slots of all blocks of each source with a weight, by Pfair scheduling.
+def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int]]:
+    """The source, block and slot of every block of the sources with a weight, by Pfair scheduling, in order of slots.
 
     Block j of a source with share w is released at slot j / w and due by slot
     (j + 1) / w. Of the released blocks, the one due first takes the next slot.
@@ -35,39 +35,44 @@ def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[
     had its share of the slots so far, give or take less than one block. The
     shares are exact fractions, so nothing adds up over a long run. The slots
     of sources that have run out stay empty unless another block is waiting.
+    Only the next block of each source is held at any time: its release slot
+    and the fraction of a slot, as a numerator, that the release was rounded down by.
     """
     exact = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}
     scale = math.lcm(*(weight.denominator for weight in exact.values()))
     parts = {source: int(weight * scale) for source, weight in exact.items()}
-    total = sum(parts.values())
-    slots = {source: array("q") for source in parts}
-    waiting = [(0, source) for source in parts if blocks.get(source, 0) > 0]
+    steps = {source: divmod(sum(parts.values()), part) for source, part in parts.items()}
+    waiting = [(0, source, 0, 0) for source in parts if blocks.get(source, 0) > 0]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str]] = []
+    ready: list[tuple[int, str, int, int, int]] = []
     slot = 0
     while waiting or ready:
         if not ready:
             slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * total // parts[source]), source))
-        source = heapq.heappop(ready)[1]
-        slots[source].append(min(slot, LAST_SLOT - 1))
-        if len(slots[source]) < blocks[source]:
-            heapq.heappush(waiting, (len(slots[source]) * total // parts[source], source))
+            release, source, block, rest = heapq.heappop(waiting)
+            whole, more = steps[source]
+            carry, rest = divmod(rest + more, parts[source])
+            release += whole + carry
+            heapq.heappush(ready, (release + (rest > 0), source, block, release, rest))
+        _, source, block, release, rest = heapq.heappop(ready)
+        yield source, block, min(slot, LAST_SLOT - 1)
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, (release, source, block + 1, rest))
         slot += 1
-    return slots
 
 
-def _schedule(spark: SparkSession, slots: Mapping[str, array]) -> DataFrame:
-    """The slots as a table of source, block and slot."""
-    runs = [(source, at, found[at : at + SCHEDULE_BLOCKS]) for source, found in slots.items() for at in range(0, len(found), SCHEDULE_BLOCKS)]
-    sources, firsts, parts = zip(*runs) if runs else ((), (), ())
-    columns = [pa.array(sources, pa.string()), pa.array(firsts, pa.int64()), pa.array(map(np.asarray, parts), pa.list_(pa.int64()))]
-    packed = spark.createDataFrame(pa.table(columns, names=["source", "first", "slots"]))
-    return packed.select("source", "first", F.posexplode("slots").alias("at", "slot")).select(
-        "source", (F.col("first") + F.col("at")).alias("block"), "slot"
-    )
+def _schedule(spark: SparkSession, slots: Iterable[tuple[str, int, int]], batch: int = SCHEDULE_SLOTS) -> DataFrame:
+    """The slots as a stored table of source, block and slot, written in batches as they are worked out."""
+    fields = pa.schema([("source", pa.string()), ("block", pa.int64()), ("slot", pa.int64())])
+    path = f"{new_run_folder(spark, 'mix_schedule')}/slots"
+    slots, found = iter(slots), None
+    while found is None or len(found) == batch:
+        found = list(islice(slots, batch))
+        columns = zip(*found) if found else ((), (), ())
+        part = pa.table([pa.array(values, field.type) for values, field in zip(columns, fields)], schema=fields)
+        spark.createDataFrame(part).write.mode("append").parquet(path)
+    return spark.read.schema("source string, block long, slot long").parquet(path)
 
 
 def damped_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:
@@ -99,9 +104,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], block_bytes: int
     follow after all others, and a null or empty text counts as one byte.
 
     A source may hold most of the corpus, so its documents are ordered in many
-    groups by hash, and running sums over the groups place each one. The sizes
-    of the sources and one number for each block are all that the calling
-    process holds.
+    groups by hash, and running sums over the groups place each one. The calling
+    process holds the sizes of the sources and one batch of the schedule,
+    however many blocks there are. It takes some seconds for each million
+    blocks, so larger blocks suit a very large corpus.
     """
     sized = docs.select("doc_id", _source().alias("source"), _size().alias("size"))
     sized = stored(sized.withColumn("order", F.xxhash64("doc_id", "size")), "document_sizes")

@@ -224,6 +224,14 @@ def test_short_and_odd_secrets_are_found_where_they_are_assigned(spark):
     assert sorted(row.text for row in masked) == sorted(expected)
 
 
+def _slots(weights: dict, blocks: dict) -> dict[str, list[int]]:
+    found = {source: [] for source in weights}
+    for source, block, slot in mixing.fair_slots(weights, blocks):
+        assert block == len(found[source])
+        found[source].append(slot)
+    return found
+
+
 @pytest.mark.parametrize(
     "weights",
     [
@@ -234,7 +242,7 @@ def test_short_and_odd_secrets_are_found_where_they_are_assigned(spark):
 )
 def test_every_source_is_within_one_block_of_its_weight(weights):
     run, total = 20_000, sum(weights.values())
-    slots = mixing.fair_slots(weights, {source: int(run * weight / total) + 2 for source, weight in weights.items()})
+    slots = _slots(weights, {source: int(run * weight / total) + 2 for source, weight in weights.items()})
     taken = sorted(slot for found in slots.values() for slot in found)
     assert taken[:run] == list(range(run)) and len(set(taken)) == len(taken)
     for source, found in slots.items():
@@ -243,11 +251,18 @@ def test_every_source_is_within_one_block_of_its_weight(weights):
 
 
 def test_sources_that_run_out_leave_the_others_their_shares():
-    slots = mixing.fair_slots({"a": 1.0, "b": 1.0, "absent": 2.0}, {"a": 2, "b": 50, "unweighted": 3})
+    slots = _slots({"a": 1.0, "b": 1.0, "absent": 2.0}, {"a": 2, "b": 50, "unweighted": 3})
     assert len(slots["a"]) == 2 and len(slots["b"]) == 50
     assert all(4 * j <= slot < 4 * (j + 1) for j, slot in enumerate(slots["b"]))
 
 
+@pytest.mark.parametrize("count", [0, 20, 23])
+def test_a_schedule_written_in_batches_is_whole(spark, count):
+    slots = list(mixing.fair_slots({"a": 3.0, "b": 1.0}, {"a": count, "b": count}))
+    stored = mixing._schedule(spark, slots, batch=10)
+    assert sorted(map(tuple, stored.collect())) == sorted(slots) and len(slots) == 2 * count
+
+
 def test_the_mix_holds_every_document_once(docs, texts, empty):
     placed = mixing.mix_sources(docs, {"s0": 2.0, "s1": 1.0}, block_bytes=500).collect()
     assert sorted(row.doc_id for row in placed) == list(range(len(texts)))
