@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.feed_reports import feed_duplicate_lines
 from shelfscope.operators.labels import LABEL_COLUMNS, harmonize_labels
+from shelfscope.operators.merging import ORIGIN_TYPE, merge_latest
 from shelfscope.plans import feed_jobs, reports, table_jobs
 from shelfscope.schema import RETAIL_COLUMNS, RETAIL_SCHEMA
 from shelfscope.sources.feed import feed_outcomes
@@ -79,6 +80,37 @@ def test_latest_delivery_replaces_all_rows_of_its_key(spark, tables):
     assert aside == {(row.delivery_id, row.line_no) for row in _accepted(spark, tables) if None in (row[name] for name in KEY)}
 
 
+def test_the_first_merge_writes_the_inventory_table_once(spark, data_root):
+    job_dir = _new("refresh")
+    table_jobs.refresh_inventory_from_feed(spark, f"{data_root}/sf0.001", job_dir)
+    assert len(os.listdir(f"{job_dir}/tables/retail_inventory")) == 1
+
+
+def test_without_deliveries_the_extract_is_the_inventory_table(spark, data_root):
+    folder, job_dir = _new("tables"), _new("refresh")
+    list(_in_turns(spark, f"{data_root}/sf0.001", folder, ["false"]))
+    rows = table_jobs.refresh_inventory_from_feed(spark, folder, job_dir)
+    assert _counted(rows) == _counted(reports.raw_rows(spark, folder))
+
+
+def test_a_merge_keeps_copies_and_rows_without_a_full_key(spark):
+    day, early, late = dt.date(2024, 1, 2), (dt.datetime(2024, 1, 3), 1, 2), (dt.datetime(2024, 1, 4), 2, 2)
+
+    def rows(*given):
+        """Made-up rows: date, store, product, stock and origin."""
+        short = spark.createDataFrame(given, f"sales_date date, store_id string, product_id string, inventory int, origin {ORIGIN_TYPE}")
+        others = {field.name: F.lit(None).cast(field.dataType) for field in RETAIL_SCHEMA if field.name not in short.columns}
+        return short.withColumns(others)
+
+    stored = rows(*[(day, "S1", "kept", 1, None)] * 3, *[(day, "S1", "new", 1, None)] * 2, *[(None, "S1", "new", 1, None)] * 2, (day, "S1", "later", 1, late))
+    delivered = rows((day, "S1", "new", 2, early), (day, "S1", "new", 3, late), (day, "S1", "later", 2, early), (day, "S2", "added", 4, early))
+    for _ in range(2):
+        merged = merge_latest(stored, delivered)
+        found = Counter((row.sales_date, row.product_id, row.inventory) for row in merged.collect())
+        assert found == {(day, "kept", 1): 3, (day, "new", 3): 1, (None, "new", 1): 2, (day, "later", 1): 1, (day, "added", 4): 1}
+        stored = merged
+
+
 @pytest.mark.parametrize("turns", [["delivery_id % 3 = 0", "delivery_id % 3 = 1", "delivery_id % 3 = 2"]])
 def test_deliveries_taken_in_over_several_runs_give_the_same_table(spark, tables, turns):
     """The deliveries of a later run may be older than those merged before."""
