@@ -71,26 +71,35 @@ def schema_audit(catalog: DataFrame, raw: DataFrame, table_name: str = "retail_i
     )
 
 
-def row_multiplicity(raw: DataFrame) -> DataFrame:
-    """Each distinct row with the number of times it is stored (partially aggregated per task)."""
-    return raw.groupBy(*RETAIL_COLUMNS).agg(F.count("*").alias("dup_count"))
+def _copies_together(raw: DataFrame) -> DataFrame:
+    """The rows, with all copies of a row in one task.
+
+    Rows are dealt out before they are compared: stored files pack many rows
+    into few bytes, so a task that compared all rows of its file would need memory for millions.
+    """
+    return raw.select(*RETAIL_COLUMNS).repartition(*RETAIL_COLUMNS)
+
+
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """Each row that is stored more than once, one time, with dup_count, the number of its copies."""
+    return _copies_together(raw).groupBy(*RETAIL_COLUMNS).agg(F.count("*").alias("dup_count")).where(F.col("dup_count") > 1)
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Each distinct raw row once; NULL equals NULL and text compares exactly."""
-    return raw.select(*RETAIL_COLUMNS).distinct()
+    return _copies_together(raw).distinct()
 
 
-def surplus_copies(raw: DataFrame) -> DataFrame:
-    """One row: surplus, the number of stored rows beyond the first copy of each row."""
+def surplus_copies(repeated: DataFrame) -> DataFrame:
+    """One row: surplus, the number of stored rows beyond the first copy of each of the ``repeated_rows``."""
     surplus = F.coalesce(F.sum(F.col("dup_count") - 1), F.lit(0)).cast("bigint")
-    return row_multiplicity(raw).agg(surplus.alias("surplus"))
+    return repeated.agg(surplus.alias("surplus"))
 
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
     """total_rows, distinct_rows and the surplus copies duplicate_rows."""
     total = raw.agg(F.count("*").alias("total_rows"))
-    merged = merge_rows([total, surplus_copies(raw)])
+    merged = merge_rows([total, surplus_copies(repeated_rows(raw))])
     return merged.select(
         "total_rows",
         (F.col("total_rows") - F.col("surplus")).alias("distinct_rows"),
@@ -99,12 +108,12 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Every copy of each repeated row, with dup_count, its multiplicity.
+    """Every copy of each repeated row, with dup_count, its multiplicity."""
+    return every_copy(repeated_rows(raw))
 
-    Copies are identical, so each group is counted once and then repeated
-    ``dup_count`` times, in chunks, so that no array grows with the data.
-    """
-    repeated = row_multiplicity(raw).where(F.col("dup_count") > 1)
+
+def every_copy(repeated: DataFrame) -> DataFrame:
+    """The ``repeated_rows``, each ``dup_count`` times, in chunks, so that no array grows with the data."""
     chunks = F.sequence(F.lit(0), F.floor((F.col("dup_count") - 1) / COPIES_PER_CHUNK))
     chunked = repeated.withColumn("_chunk", F.explode(chunks))
     left = F.least(F.col("dup_count") - F.col("_chunk") * COPIES_PER_CHUNK, F.lit(COPIES_PER_CHUNK))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.operators import cleaning, inventory, seasonal
-from shelfscope.plans import reports
+from shelfscope.operators import cleaning, inventory, merging, quality, seasonal
+from shelfscope.plans import pipelines, reports
+from shelfscope.sources.tables import write_table
 
 
 def plan_of(df) -> str:
@@ -76,6 +78,28 @@ def test_copies_are_found_in_one_shuffle_without_a_join(spark, stored, name):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["distinct_rows", "duplicate_rows", "duplicate_count"])
+def test_rows_are_dealt_out_before_they_are_compared(spark, stored, name):
+    """No task holds all distinct rows of its file."""
+    plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning", 1)[1].split("FileScan", 1)[0]
+    assert "Aggregate" not in before_shuffle
+
+
+def test_audits_count_copies_without_comparing_the_rows_again(spark, stored):
+    raw = reports.raw_rows(spark, stored)
+    repeated = write_table(quality.repeated_rows(raw), tempfile.mkdtemp(prefix="repeated-") + "/rows")
+    plan = plan_of(pipelines.audit_counts(raw, repeated))
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_a_merge_shuffles_the_stored_rows_once(spark, stored):
+    rows = reports.raw_rows(spark, stored).withColumn(merging.ORIGIN, F.lit(None).cast(merging.ORIGIN_TYPE))
+    plan = merging.merge_latest(rows, rows.limit(5))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan and "Join" not in plan
+
+
 def test_no_window_gathers_the_whole_table(spark, stored):
     for name in ("sales_concentration", "stock_cover"):
         plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
