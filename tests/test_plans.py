@@ -100,6 +100,14 @@ def test_a_merge_shuffles_the_stored_rows_once(spark, stored):
     assert "Exchange hashpartitioning" not in plan and "Join" not in plan
 
 
+def test_rows_that_a_merge_sorts_at_once_do_not_grow_with_the_table(spark, stored, monkeypatch):
+    rows = reports.raw_rows(spark, stored).withColumn(merging.ORIGIN, F.lit(None).cast(merging.ORIGIN_TYPE))
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", 200, raising=False)
+    merged = merging.merge_latest(rows, rows.limit(0))
+    sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.count() and max(sizes) < 1000
+
+
 def test_no_window_gathers_the_whole_table(spark, stored):
     for name in ("sales_concentration", "stock_cover"):
         plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
