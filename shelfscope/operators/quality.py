@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from ..schema import NULL_AUDIT_ORDER, RETAIL_COLUMNS
 from .cleaning import cleaning_rules, passes_cleaning
 from .merging import KEY, has_key
 
+#: Rows that one task compares with each other, on average at most.
+ROWS_PER_TASK = 500_000
 #: Copies of a repeated row that are listed from one array.
 COPIES_PER_CHUNK = 10_000
 
@@ -76,8 +79,13 @@ def _copies_together(raw: DataFrame) -> DataFrame:
 
     Rows are dealt out before they are compared: stored files pack many rows
     into few bytes, so a task that compared all rows of its file would need memory for millions.
+    The number of tasks follows the number of rows, so that one task needs no more memory as the table grows.
     """
-    return raw.select(*RETAIL_COLUMNS).repartition(*RETAIL_COLUMNS)
+    rows = raw.select(*RETAIL_COLUMNS)
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(*RETAIL_COLUMNS)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *RETAIL_COLUMNS)
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:

@@ -108,6 +108,14 @@ def test_rows_that_a_merge_sorts_at_once_do_not_grow_with_the_table(spark, store
     assert sum(sizes) == rows.count() and max(sizes) < 1000
 
 
+def test_rows_compared_at_once_do_not_grow_with_the_table(spark, stored, monkeypatch):
+    raw = reports.raw_rows(spark, stored)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 200, raising=False)
+    distinct = quality.distinct_rows(raw)
+    sizes = [row["count"] for row in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == raw.distinct().count() and max(sizes) < 400
+
+
 def test_no_window_gathers_the_whole_table(spark, stored):
     for name in ("sales_concentration", "stock_cover"):
         plan = getattr(reports, name)(spark, stored)._jdf.queryExecution().executedPlan().toString()
