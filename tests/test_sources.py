@@ -27,6 +27,20 @@ def test_csv_round_trip_is_exact(spark):
     assert same_rows(loaded.collect(), _rows())
 
 
+def test_a_large_file_is_shared_by_tasks_unless_fields_hold_line_breaks(spark):
+    small_reads = spark.newSession()
+    small_reads.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    # Made-up rows for the test.
+    lines = [f'2024-01-02,S1,P{i},"Toys, ""old""",,5,1,2,-1.50,2.00,0, Sunny,0,2.10,Winter\n' for i in range(2000)]
+    for category, shared in (('Toys, "old"', True), ('Toys,\n"old"', False)):
+        text = "".join(lines if shared else [*lines[:-1], lines[-1].replace("Toys, ", "Toys,\n")])
+        loaded = load_typed_table(small_reads, _csv_folder(text))
+        assert (loaded.rdd.getNumPartitions() > 1) == shared
+        rows = loaded.select("product_id", "category", "region", "weather_condition").collect()
+        assert sorted(row.product_id for row in rows) == sorted(f"P{i}" for i in range(2000))
+        assert {tuple(row)[1:] for row in rows if row.product_id == "P1999"} == {(category, None, " Sunny")}
+
+
 def test_text_in_an_integer_column_fails_the_write(spark):
     bad = FIXTURE_CSV.replace(",100,10,18,", ",lots,10,18,", 1)
     loaded = load_typed_table(spark, _csv_folder(bad))
