nightly_inventory_update: work out once what several reports share

Symptom: The night's reports read the cleaned rows and the value counts again for nearly every report.
Evidence: Over 475,550 rows of the extract, the job read 25,539,435 rows; 20 reports each scanned the cleaned rows, and ten summaries and quartiles scanned the value counts four or five times each.
Fix: The profile of the numeric columns, the counts of the labels and the monthly totals of each product are written once, and 26 of the 30 reports start from these small tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4319 -> 3728 s, shuffle 5.17 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 6.59 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 22376 -> 16132 s, shuffle 38.38 -> 34.58 GB, spill 20.59 -> 20.60 GB, read 64.16 -> 42.41 GB, longest task 80 -> 82 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4949 -> 3040 s, shuffle 5.13 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 6.56 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -16,7 +16,7 @@ def monthly_flows(clean: DataFrame) -> DataFrame:
     return clean.groupBy(month_label().alias("sales_month"), *PRODUCT).agg(
         F.sum("units_sold").alias("monthly_units_sold"),
         F.sum("units_ordered").alias("monthly_units_ordered"),
-        F.sum("demand_forecast").alias("monthly_demand_forecast"),
+        F.sum("demand_forecast").cast("decimal(20,2)").alias("monthly_demand_forecast"),
     )
 
 

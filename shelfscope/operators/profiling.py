@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import fraction
 from ..functions.quantiles import merge_rows, quantiles_from_counts, stats_from_counts, value_counts
 from ..schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from ..session import new_run_folder
+from ..sources.tables import write_table
 from .cleaning import WITH_CLEANED
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -39,21 +42,34 @@ def _pick(column: str, field: str) -> Column:
     return F.max(F.when(F.col("column_name") == column, F.col(field)))
 
 
-def _counts_of(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None) -> DataFrame:
-    """The value counts of ``columns``: those given, or else taken from the rows."""
-    return value_counts(clean, columns) if counts is None else counts.where(F.col("column_name").isin(*columns))
+@dataclass(frozen=True)
+class NumericProfile:
+    """What summaries and quartiles are made from, a few rows for each numeric column."""
 
+    stats: DataFrame
+    quantiles: DataFrame
 
-def summary_stats(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+
+def _profile_of(clean: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> NumericProfile:
+    counts = value_counts(clean, columns)
+    return NumericProfile(stats_from_counts(counts), quantiles_from_counts(counts, fractions))
+
+
+def written_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> NumericProfile:
+    """The profile of all ``columns``, written once for several reports over the same rows."""
+    profile, root = _profile_of(clean, columns, QUARTILES), new_run_folder(clean.sparkSession, "numeric_profile")
+    return NumericProfile(write_table(profile.stats, f"{root}/stats"), write_table(profile.quantiles, f"{root}/quantiles"))
+
+
+def summary_stats(clean: DataFrame, columns: Sequence[str], profile: NumericProfile | None = None) -> DataFrame:
     """One row: min_X, max_X (in X's type), avg_X and exact median_X (doubles) per column.
 
     Everything comes from one table of value counts, so the rows are read once.
-    Several reports over the same rows can share one such table as ``counts``.
+    Several reports over the same rows can share one ``written_profile``.
     """
-    freq = _counts_of(clean, columns, counts)
-    stats = stats_from_counts(freq)
+    profile = profile or _profile_of(clean, columns, [0.5])
     types = {f.name: f.dataType for f in clean.schema.fields}
-    stats_row = stats.agg(
+    stats_row = profile.stats.agg(
         *[
             agg
             for c in columns
@@ -64,7 +80,7 @@ def summary_stats(clean: DataFrame, columns: Sequence[str], counts: DataFrame |
             )
         ]
     )
-    medians = _pivot_quantiles(quantiles_from_counts(freq, [0.5]), columns, [0.5])
+    medians = _pivot_quantiles(profile.quantiles, columns, [0.5])
     merged = merge_rows([stats_row, medians])
     return merged.select(
         *[
@@ -80,29 +96,29 @@ def summary_stats(clean: DataFrame, columns: Sequence[str], counts: DataFrame |
     )
 
 
-def summary_units(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def summary_units(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Range, mean and exact median of units sold and units ordered."""
-    return summary_stats(clean, ["units_sold", "units_ordered"], counts)
+    return summary_stats(clean, ["units_sold", "units_ordered"], profile)
 
 
-def summary_price_discount(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def summary_price_discount(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Range, mean and exact median of price and discount."""
-    return summary_stats(clean, ["price", "discount"], counts)
+    return summary_stats(clean, ["price", "discount"], profile)
 
 
-def summary_inventory(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def summary_inventory(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Range, mean and exact median of stock on hand."""
-    return summary_stats(clean, ["inventory"], counts)
+    return summary_stats(clean, ["inventory"], profile)
 
 
-def summary_demand_forecast(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def summary_demand_forecast(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Range, mean and exact median of the demand forecast, negatives included."""
-    return summary_stats(clean, ["demand_forecast"], counts)
+    return summary_stats(clean, ["demand_forecast"], profile)
 
 
-def summary_competitor_pricing(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def summary_competitor_pricing(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Range, mean and exact median of competitor prices."""
-    return summary_stats(clean, ["competitor_pricing"], counts)
+    return summary_stats(clean, ["competitor_pricing"], profile)
 
 
 def date_range(clean: DataFrame) -> DataFrame:
@@ -110,10 +126,10 @@ def date_range(clean: DataFrame) -> DataFrame:
     return clean.agg(F.min("sales_date").alias("start_date"), F.max("sales_date").alias("end_date"))
 
 
-def quartile_arrays(clean: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+def quartile_arrays(clean: DataFrame, columns: Sequence[str], profile: NumericProfile | None = None) -> DataFrame:
     """One row: quartiles_X, the exact [q1, median, q3] of each column, NULL without values."""
-    q = quantiles_from_counts(_counts_of(clean, columns, counts), QUARTILES)
-    row = _pivot_quantiles(q, columns, QUARTILES)
+    profile = profile or _profile_of(clean, columns, QUARTILES)
+    row = _pivot_quantiles(profile.quantiles, columns, QUARTILES)
     return row.select(
         *[
             F.when(
@@ -125,29 +141,29 @@ def quartile_arrays(clean: DataFrame, columns: Sequence[str], counts: DataFrame
     )
 
 
-def quartiles_units(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def quartiles_units(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Exact quartiles of units sold and units ordered."""
-    return quartile_arrays(clean, ["units_sold", "units_ordered"], counts)
+    return quartile_arrays(clean, ["units_sold", "units_ordered"], profile)
 
 
-def quartiles_price_discount(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def quartiles_price_discount(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Exact quartiles of price and discount."""
-    return quartile_arrays(clean, ["price", "discount"], counts)
+    return quartile_arrays(clean, ["price", "discount"], profile)
 
 
-def quartiles_inventory(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def quartiles_inventory(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Exact quartiles of stock on hand."""
-    return quartile_arrays(clean, ["inventory"], counts)
+    return quartile_arrays(clean, ["inventory"], profile)
 
 
-def quartiles_demand_forecast(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def quartiles_demand_forecast(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Exact quartiles of the demand forecast."""
-    return quartile_arrays(clean, ["demand_forecast"], counts)
+    return quartile_arrays(clean, ["demand_forecast"], profile)
 
 
-def quartiles_competitor_pricing(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def quartiles_competitor_pricing(clean: DataFrame, profile: NumericProfile | None = None) -> DataFrame:
     """Exact quartiles of competitor prices."""
-    return quartile_arrays(clean, ["competitor_pricing"], counts)
+    return quartile_arrays(clean, ["competitor_pricing"], profile)
 
 
 def numeric_column_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -184,34 +200,43 @@ def numeric_column_profile(clean: DataFrame, columns: Sequence[str] = NUMERIC_CO
     )
 
 
-def frequencies(clean: DataFrame, column: str) -> DataFrame:
-    """Rows per distinct value of ``column`` (NULL its own group), most frequent first."""
-    return clean.groupBy(column).agg(F.count("*").alias("records")).orderBy(F.desc("records"))
+def label_counts(clean: DataFrame) -> DataFrame:
+    """Rows per combination of the categorical columns, from which several frequency reports can be made."""
+    return clean.groupBy(*CATEGORICAL_COLUMNS).agg(F.count("*").alias("records"))
+
+
+def frequencies(clean: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
+    """Rows per distinct value of ``column`` (NULL its own group), most frequent first.
+
+    Several reports over the same rows can share their ``label_counts`` as ``counts``.
+    """
+    totals = clean.groupBy(column).agg(F.count("*").alias("records")) if counts is None else counts.groupBy(column).agg(F.sum("records").alias("records"))
+    return totals.orderBy(F.desc("records"))
 
 
-def category_counts(clean: DataFrame) -> DataFrame:
+def category_counts(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per product category, most frequent first."""
-    return frequencies(clean, "category")
+    return frequencies(clean, "category", counts)
 
 
-def region_counts(clean: DataFrame) -> DataFrame:
+def region_counts(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per region, most frequent first."""
-    return frequencies(clean, "region")
+    return frequencies(clean, "region", counts)
 
 
-def weather_counts(clean: DataFrame) -> DataFrame:
+def weather_counts(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per weather condition, most frequent first."""
-    return frequencies(clean, "weather_condition")
+    return frequencies(clean, "weather_condition", counts)
 
 
-def promotion_counts(clean: DataFrame) -> DataFrame:
+def promotion_counts(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per promotion flag value, most frequent first."""
-    return frequencies(clean, "holiday_promotion")
+    return frequencies(clean, "holiday_promotion", counts)
 
 
-def season_counts(clean: DataFrame) -> DataFrame:
+def season_counts(clean: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per stored season label, most frequent first."""
-    return frequencies(clean, "seasonality")
+    return frequencies(clean, "seasonality", counts)
 
 
 def categorical_value_profile(clean: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:

@@ -35,6 +35,15 @@ def top_ties(
     return ranked.drop("_rank")
 
 
+def monthly_totals(clean: DataFrame) -> DataFrame:
+    """One row per month, product and season label: the month's first day, and sums under the names of the cleaned columns.
+
+    A report that only adds these columns up, by month or longer, gives the same over the totals as over the rows.
+    """
+    summed = (F.sum(name).alias(name) for name in ("units_sold", "units_ordered", "demand_forecast"))
+    return clean.groupBy(F.trunc("sales_date", "month").alias("sales_date"), *PRODUCT, "seasonality").agg(*summed)
+
+
 def period_totals(clean: DataFrame, period: Column, period_name: str, keys: Sequence[str], total: str) -> DataFrame:
     return clean.groupBy(period.alias(period_name), *keys).agg(F.sum("units_sold").alias(total))
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, inventory, profiling, quality, sales, seasonal
-from ..functions.quantiles import merge_rows, value_counts
-from ..schema import NUMERIC_COLUMNS, RETAIL_COLUMNS
+from ..functions.quantiles import merge_rows
+from ..schema import RETAIL_COLUMNS
 from ..session import new_run_folder
 from ..sources.tables import read_table, retail_inventory, write_table, write_tables
 from .reports import CLEANED_VIEW
@@ -92,8 +92,8 @@ def audit_and_clean_inventory(spark: SparkSession, tables_dir: str, view_name: s
     return counts
 
 
-# The reports of the full analysis run, by name: those made from value counts of the numeric columns.
-VALUE_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+# The reports of the full analysis run, by name: those made from the profile of the numeric columns.
+VALUE_REPORTS: dict[str, Callable[[DataFrame, profiling.NumericProfile], DataFrame]] = {
     "summary_units": profiling.summary_units,
     "summary_price_discount": profiling.summary_price_discount,
     "summary_inventory": profiling.summary_inventory,
@@ -106,40 +106,56 @@ VALUE_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "quartiles_competitor_pricing": profiling.quartiles_competitor_pricing,
 }
 
-# Those made from the cleaned rows.
-ROW_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "date_range": profiling.date_range,
+# Those made from the counts of the labels.
+LABEL_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "category_counts": profiling.category_counts,
     "region_counts": profiling.region_counts,
     "weather_counts": profiling.weather_counts,
     "promotion_counts": profiling.promotion_counts,
     "season_counts": profiling.season_counts,
-    "top_product_per_day": sales.top_product_per_day,
+}
+
+# Those that only add up units and forecasts, by month or longer.
+MONTH_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "top_product_per_month": sales.top_product_per_month,
     "top_category_per_month": sales.top_category_per_month,
     "top_product_per_year": sales.top_product_per_year,
     "low_volume_products": sales.low_volume_products,
-    "low_revenue_products": sales.low_revenue_products,
     "top_products_per_category": sales.top_products_per_category,
     "top_product_per_category_month": sales.top_product_per_category_month,
     "overstocked_products": inventory.overstocked_products,
-    "inventory_turnover": inventory.inventory_turnover,
     "seasonal_sales_by_month": seasonal.seasonal_sales_by_month,
     "seasonal_sales_by_year": seasonal.seasonal_sales_by_year,
     "seasonal_sales": seasonal.seasonal_sales,
     "summer_vs_winter": seasonal.summer_vs_winter,
 }
 
+# Those made from the cleaned rows.
+ROW_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "date_range": profiling.date_range,
+    "top_product_per_day": sales.top_product_per_day,
+    "low_revenue_products": sales.low_revenue_products,
+    "inventory_turnover": inventory.inventory_turnover,
+}
+
+ANALYSIS_REPORTS = [*VALUE_REPORTS, *LABEL_REPORTS, *MONTH_REPORTS, *ROW_REPORTS]
+
 
 def run_analysis(spark: SparkSession, cleaned: DataFrame, root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis report under ``root`` and return (report, rows) per report.
 
-    The reports are independent jobs and run a few at a time; summaries and
-    quartiles share one table of value counts. The row counts are read back
-    from the written tables.
+    What several reports need is worked out once and written first: the profile
+    of the numeric columns, the counts of the labels and the monthly totals. The
+    reports are then independent jobs and run a few at a time. The row counts are
+    read back from the written tables.
     """
-    counts = value_counts(cleaned, NUMERIC_COLUMNS)
-    reports = {name: partial(report, cleaned, counts) for name, report in VALUE_REPORTS.items()}
+    shared = new_run_folder(spark, "analysis_totals")
+    profile = profiling.written_profile(cleaned)
+    labels = write_table(profiling.label_counts(cleaned), f"{shared}/labels")
+    months = write_table(sales.monthly_totals(cleaned), f"{shared}/months")
+    reports = {name: partial(report, cleaned, profile) for name, report in VALUE_REPORTS.items()}
+    reports |= {name: partial(report, cleaned, labels) for name, report in LABEL_REPORTS.items()}
+    reports |= {name: partial(report, months) for name, report in MONTH_REPORTS.items()}
     reports |= {name: partial(report, cleaned) for name, report in ROW_REPORTS.items()}
     written = write_tables({f"{root}/{name}": report for name, report in reports.items()}, parallel_jobs)
     sizes = [
