nightly_inventory_update: count and normalise the labels once

Symptom: Before the labels get one spelling, the inventory table is read twice to count them, and each distinct label is normalised twice.
Evidence: The plan of harmonize_inventory_labels, which the nightly job shares, joins the label counts with an aggregate of themselves, and each side scans the rows and runs the Python function.
Fix: A window over the spellings of each form finds the most frequent one, in place of the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4319 -> 3728 s, shuffle 5.17 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 6.59 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 22376 -> 16132 s, shuffle 38.38 -> 34.58 GB, spill 20.59 -> 20.60 GB, read 64.16 -> 42.41 GB, longest task 80 -> 82 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4949 -> 3040 s, shuffle 5.13 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 6.56 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -35,9 +35,9 @@ def respellings(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Data
     pairs = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("label")) for name in columns))
     counts = rows.select(F.inline(pairs)).where("label IS NOT NULL").groupBy("column_name", "label").agg(F.count("*").alias("rows"))
     forms = counts.withColumn("form", _common_forms("label"))
-    first = F.min(F.struct(-F.col("rows"), F.col("label").alias("spelling"))).alias("best")
-    usual = forms.groupBy("column_name", "form").agg(first).select("column_name", "form", "best.spelling")
-    return forms.join(usual, ["column_name", "form"]).where("label != spelling").select("column_name", "label", "spelling")
+    usual_first = Window.partitionBy("column_name", "form").orderBy(F.desc("rows"), "label")
+    spelled = forms.select("column_name", "label", F.first("label").over(usual_first).alias("spelling"))
+    return spelled.where("label != spelling")
 
 
 def harmonize_labels(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import cleaning, inventory, merging, quality, seasonal
+from shelfscope.operators import cleaning, inventory, labels, merging, quality, seasonal
 from shelfscope.plans import pipelines, reports
 from shelfscope.sources.tables import write_table
 
@@ -67,6 +67,11 @@ def test_turnover_and_summer_winter_scan_once(spark, stored):
         assert "Join" not in plan
 
 
+def test_labels_are_counted_and_normalised_once(spark, stored):
+    plan = labels.respellings(reports.raw_rows(spark, stored))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("name", ["distinct_rows", "duplicate_rows", "duplicate_count"])
 def test_copies_are_found_in_one_shuffle_without_a_join(spark, stored, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
