nightly_inventory_update: sum the products of the dashboard once

Symptom: The monthly category dashboard reads the cleaned rows three times.
Evidence: The category sums and the best sellers both start from the monthly totals of each product, but need different columns of them, so Spark summed the rows once for each.
Fix: The product totals are written once and read by both; they have one row per month, category and product.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4319 -> 3728 s, shuffle 5.17 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 6.59 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 22376 -> 16132 s, shuffle 38.38 -> 34.58 GB, spill 20.59 -> 20.60 GB, read 64.16 -> 42.41 GB, longest task 80 -> 82 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4949 -> 3040 s, shuffle 5.13 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 6.56 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import fraction, month_label, net_revenue
+from ..session import new_run_folder
+from ..sources.tables import write_table
 from .cleaning import WITH_CLEANED
 from .inventory import inventory_turnover
 from .sales import PRODUCT
@@ -87,7 +89,8 @@ def category_month_dashboard(clean: DataFrame) -> DataFrame:
     """One row per month and category: units, net revenue, products, turnover and best sellers.
 
     The best sellers are filtered by rank, so each task passes on only its own
-    candidates; the sums need no ranking at all.
+    candidates; the sums need no ranking at all. Both start from the monthly
+    totals of each product, which are written once.
     """
     month_category = ["sales_month", "category"]
     kept = clean.where(F.col("sales_date").isNotNull() & F.col("category").isNotNull())
@@ -95,6 +98,7 @@ def category_month_dashboard(clean: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sold"),
         F.sum(net_revenue()).alias("net_revenue"),
     )
+    products = write_table(products, new_run_folder(clean.sparkSession, "category_month_dashboard") + "/products")
     rollup = products.groupBy(*month_category).agg(
         F.sum("units_sold").alias("units_sold"),
         F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),

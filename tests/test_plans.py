@@ -67,6 +67,11 @@ def test_turnover_and_summer_winter_scan_once(spark, stored):
         assert "Join" not in plan
 
 
+def test_the_dashboard_reads_the_rows_once_besides_its_product_totals(spark, stored):
+    plan = reports.category_month_dashboard(spark, stored)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("retail_inventory.parquet") == 1
+
+
 def test_labels_are_counted_and_normalised_once(spark, stored):
     plan = labels.respellings(reports.raw_rows(spark, stored))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
