@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.feed_reports import feed_duplicate_lines
 from shelfscope.operators.labels import LABEL_COLUMNS, harmonize_labels
-from shelfscope.operators.merging import ORIGIN_TYPE, merge_latest
+from shelfscope.operators.merging import ORIGIN_TYPE, delivered_rows, merge_latest
 from shelfscope.plans import feed_jobs, reports, table_jobs
 from shelfscope.schema import RETAIL_COLUMNS, RETAIL_SCHEMA
 from shelfscope.sources.feed import feed_outcomes
@@ -86,6 +86,23 @@ def test_the_first_merge_writes_the_inventory_table_once(spark, data_root):
     assert len(os.listdir(f"{job_dir}/tables/retail_inventory")) == 1
 
 
+def test_a_merge_takes_in_only_the_columns_that_it_needs(spark, data_root, monkeypatch):
+    taken = []
+    monkeypatch.setattr(table_jobs, "delivered_rows", lambda accepted: taken.append(accepted.columns) or delivered_rows(accepted))
+    table_jobs.refresh_inventory_from_feed(spark, f"{data_root}/sf0.001", _new("refresh"))
+    assert taken == [["delivery_id", "line_no", "received_at", *RETAIL_COLUMNS]]
+
+
+def test_parts_are_found_by_any_name(spark):
+    store = TableStore(spark, _new("tables"))
+    names = ["2024-01", "none", "50% = a/b c"]
+    rows = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "n int, part string")
+    written = store.write("named", rows)
+    store.publish(written, store.write("empty", rows.limit(0)))
+    assert set(written.paths) == set(names) and store.read("empty").count() == 0
+    assert [[row.n for row in store.read("named", [name]).collect()] for name in names] == [[0], [1], [2]]
+
+
 def test_without_deliveries_the_extract_is_the_inventory_table(spark, data_root):
     folder, job_dir = _new("tables"), _new("refresh")
     list(_in_turns(spark, f"{data_root}/sf0.001", folder, ["false"]))
