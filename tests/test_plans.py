@@ -110,6 +110,13 @@ def test_a_merge_shuffles_the_stored_rows_once(spark, stored):
     assert "Exchange hashpartitioning" not in plan and "Join" not in plan
 
 
+def test_merged_rows_are_not_sorted_again_for_their_months(spark, stored):
+    rows = reports.raw_rows(spark, stored).withColumn(merging.ORIGIN, F.lit(None).cast(merging.ORIGIN_TYPE))
+    merged = merging.merge_latest(rows, rows.limit(5), part=F.coalesce(F.date_format("sales_date", "yyyy-MM"), F.lit("none")))
+    plan = plan_of(merged.sortWithinPartitions("part"))
+    assert plan.count("Sort [") == 1 and plan.count("Exchange rangepartitioning") == 1
+
+
 def test_rows_that_a_merge_sorts_at_once_do_not_grow_with_the_table(spark, stored, monkeypatch):
     rows = reports.raw_rows(spark, stored).withColumn(merging.ORIGIN, F.lit(None).cast(merging.ORIGIN_TYPE))
     monkeypatch.setattr(merging, "ROWS_PER_TASK", 200, raising=False)
